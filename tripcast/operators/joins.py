@@ -1,0 +1,32 @@
+"""Join helpers with an explicit size check before broadcasting.
+
+Only a side whose size has been checked is hinted for broadcast.  The check
+counts at most ``max_rows + 1`` rows (a bounded job) and falls back to a plain
+join, which adaptive execution plans as a shuffle join with skew splitting, or
+turns into a broadcast itself once the materialised side proves small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within ``max_rows``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def join_dictionary(df: DataFrame, dictionary: DataFrame, on: str | Sequence[str],
+                    how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a lookup dictionary, broadcasting it only behind a size check."""
+    return df.join(broadcast_if_small(dictionary, max_rows), on, how)
