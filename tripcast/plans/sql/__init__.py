@@ -1,23 +1,33 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``<query>.sql`` file is a standalone SELECT over views named after the
-tables (``pessoas``, ``rotas``, ``directions_raw``, ``forecast_raw``,
-``translations``).  The test suite runs them with DuckDB and compares the
-results with the Spark queries of the same name.
+Each ``<query>.sql`` file is the final SELECT of one query; ``_shared.sql``
+holds the common definitions (trips, chosen responses, decoded steps and
+slots, picked slots) and is prepended to every file.  All of it reads views
+named after the tables: ``pessoas``, ``rotas``, ``directions_raw``,
+``forecast_raw`` and ``translations``.  The test suite runs them with DuckDB
+and compares the results with the Spark queries of the same name.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+SHARED = "_shared.sql"
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
+
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The complete SQL of one query: shared definitions, then its SELECT."""
+    return _read(SHARED) + "\n" + _read(f"{name}.sql")
+
+
+def names() -> list[str]:
+    return sorted(e.name[:-4] for e in resources.files(__package__).iterdir()
+                  if e.name.endswith(".sql") and not e.name.startswith("_"))
 
 
 def load_all() -> dict[str, str]:
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    return {name: load(name) for name in names()}
