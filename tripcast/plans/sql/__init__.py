@@ -14,6 +14,11 @@ from importlib import resources
 
 SHARED = "_shared.sql"
 
+# Queries that estimate: their file states the exact target, which the
+# estimate may miss by the stated relative error, so they are compared with
+# a tolerance and left out of the exact set.
+APPROXIMATE = frozenset({"approx_distinct_requests", "approx_travellers_by_condition"})
+
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
@@ -30,4 +35,5 @@ def names() -> list[str]:
 
 
 def load_all() -> dict[str, str]:
-    return {name: load(name) for name in names()}
+    """SQL of every query whose result it states exactly."""
+    return {name: load(name) for name in names() if name not in APPROXIMATE}
