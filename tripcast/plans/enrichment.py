@@ -46,8 +46,12 @@ class TripInputs:
 class TripPlan:
     """Lazily built intermediate DataFrames of one run, shared by all queries."""
 
-    def __init__(self, inputs: TripInputs):
+    def __init__(self, inputs: TripInputs, prepared_groups: DataFrame | None = None):
+        """``prepared_groups`` is an already materialised result of
+        :meth:`groups_with_slots` (routable groups with slot arrays), which a
+        streaming job computes once and reuses for every micro-batch."""
         self.inputs = inputs
+        self.prepared_groups = prepared_groups
 
     # ---- trips and routes
     @cached_property
@@ -103,6 +107,8 @@ class TripPlan:
 
     # ---- weather
     def groups_with_slots(self, routable_only: bool = True) -> DataFrame:
+        if routable_only and self.prepared_groups is not None:
+            return self.prepared_groups
         groups = routes.routable_groups(self.endpoints) if routable_only else self.endpoints
         return weather.with_slot_arrays(groups, self.slot_series)
 

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.operators import lookup, routes, weather
-from tripcast.plans import enrichment, quality, reports
+from tripcast.plans import enrichment, quality, reports, warehouse
 from tripcast.plans.enrichment import TripInputs, TripPlan
+from tripcast.session import scratch_path
 from tripcast.sources.tables import TripTables
+from tripcast.streaming import logs as log_streams
+from tripcast.streaming import trips as trip_streams
+from tripcast.streaming.sources import read_stream, run_folders
 
 DEFAULT_ZONE = "America/Sao_Paulo"
 DEFAULT_TOLERANCE_S = 5400
@@ -351,3 +355,62 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current response per point in the whole forecast log."""
     return lookup.chosen_forecasts(tables(spark, data_dir).forecast_raw())
 
+
+
+# ------------------------------------------------------------------- warehouse
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily result as CSV, then load it into a fresh typed warehouse table."""
+    csv_path = scratch_path(spark, "daily-csv")
+    warehouse.write_daily_csv(trip_enrichment(spark, data_dir), csv_path)
+    table = warehouse.WarehouseTable(spark, scratch_path(spark, "warehouse"))
+    return warehouse.load_daily_csv(spark, csv_path, table)
+
+
+# ------------------------------------------------------------------- streams
+# Each job runs its stream until every file present at start is processed
+# (an available-now trigger) and returns the committed result.
+
+def trip_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily result built by streaming the trips through the enrichment."""
+    t = tables(spark, data_dir)
+    static = TripInputs.from_tables(t)
+    output, checkpoint = run_folders(spark, "trip-enrichment-stream")
+    query = trip_streams.enrich_trip_stream(read_stream(spark, t.path("rotas"), schemas.ROTAS),
+                                            static, output, checkpoint, available_now=True)
+    query.awaitTermination()
+    return trip_streams.read_output(spark, output, schemas.WEATHER_TRAFFIC)
+
+
+def pending_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request keys still lacking a stored success, emitted once as trips stream in."""
+    t = tables(spark, data_dir)
+    output, checkpoint = run_folders(spark, "pending-requests-stream")
+    query = trip_streams.pending_request_stream(
+        read_stream(spark, t.path("rotas"), schemas.ROTAS), t.pessoas(), t.directions_raw(),
+        output, checkpoint, available_now=True)
+    query.awaitTermination()
+    return trip_streams.read_output(spark, output, trip_streams.PENDING_KEYS)
+
+
+def _current_from_stream(spark: SparkSession, path: str, log_schema, keys, layout,
+                         name: str) -> DataFrame:
+    table, checkpoint = run_folders(spark, name)
+    query = log_streams.upsert_current_stream(read_stream(spark, path, log_schema), keys,
+                                              table, checkpoint, available_now=True)
+    query.awaitTermination()
+    return log_streams.read_current(spark, table, keys, layout)
+
+
+def directions_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current directions response per request key, maintained from the streamed log."""
+    return _current_from_stream(spark, tables(spark, data_dir).path("directions_raw"),
+                                schemas.DIRECTIONS_RAW, schemas.DIRECTIONS_KEY,
+                                log_streams.DIRECTIONS_CURRENT, "directions-log-stream")
+
+
+def forecast_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current forecast response per point, maintained from the streamed log."""
+    return _current_from_stream(spark, tables(spark, data_dir).path("forecast_raw"),
+                                schemas.FORECAST_RAW, schemas.POINT,
+                                log_streams.FORECAST_CURRENT, "forecast-log-stream")
