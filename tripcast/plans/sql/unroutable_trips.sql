@@ -1,7 +1,7 @@
 SELECT r.cod_rota,
        CASE WHEN p.cod_pessoa IS NULL THEN 'sem_pessoa'
             WHEN k.linhas IS NULL THEN 'nao_buscada'
-            WHEN c.payload IS NULL THEN 'falha'
+            WHEN c.id_resposta IS NULL THEN 'falha'
             WHEN (CASE WHEN json_valid(c.payload) THEN json_type(c.payload) END) IS DISTINCT FROM 'ARRAY' THEN 'invalido'
             WHEN json_array_length(c.payload) = 0 THEN 'sem_rota'
             WHEN st.passos IS NULL THEN 'sem_passos'
