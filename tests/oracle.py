@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["pessoas", "rotas", "directions_raw", "forecast_raw", "translations"]
 
@@ -24,6 +25,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
