@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.functions import payloads
-from tripcast.operators.joins import join_dictionary
+from tripcast.operators.joins import broadcast_if_small, join_dictionary
 
 
 def slot_series(chosen: DataFrame) -> DataFrame:
@@ -86,11 +86,17 @@ def translation_dictionary(translations: DataFrame) -> DataFrame:
     return translations.select("descricao", "traducao")
 
 
-def translate(df: DataFrame, translations: DataFrame, description: str, out: str) -> DataFrame:
-    """Add ``out``: the byte-equal dictionary translation, else the text itself."""
+def translate(df: DataFrame, translations: DataFrame, description: str, out: str,
+              checked: bool = False) -> DataFrame:
+    """Add ``out``: the byte-equal dictionary translation, else the text itself.
+
+    ``checked`` says ``translations`` already carries its size-checked join
+    strategy, so it is joined as it is.
+    """
     dictionary = translation_dictionary(translations).select(
         F.col("descricao").alias(description), F.col("traducao").alias(f"_{out}"))
-    joined = join_dictionary(df, dictionary, description, "left")
+    joined = (df.join(dictionary, description, "left") if checked
+              else join_dictionary(df, dictionary, description, "left"))
     return (joined.withColumn(out, F.coalesce(F.col(f"_{out}"), F.col(description)))
             .drop(f"_{out}"))
 
@@ -114,6 +120,9 @@ def weather_columns(df: DataFrame, translations: DataFrame) -> DataFrame:
                  .withColumn("_desc_origem", F.col("slot_origem.descricao"))
                  .withColumn("temperatura_destino", F.col("slot_destino.temperatura"))
                  .withColumn("_desc_destino", F.col("slot_destino.descricao")))
-    translated = translate(with_desc, translations, "_desc_origem", "condicao_clima_origem")
-    translated = translate(translated, translations, "_desc_destino", "condicao_clima_destino")
+    dictionary = broadcast_if_small(translation_dictionary(translations))
+    translated = translate(with_desc, dictionary, "_desc_origem", "condicao_clima_origem",
+                           checked=True)
+    translated = translate(translated, dictionary, "_desc_destino", "condicao_clima_destino",
+                           checked=True)
     return translated.drop("_desc_origem", "_desc_destino")
