@@ -203,6 +203,11 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_coverage(plan_for(spark, data_dir))
 
 
+def forecast_slot_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot count, span and spacing of consecutive slots of each used forecast."""
+    return reports.forecast_slot_spacing(plan_for(spark, data_dir))
+
+
 def forecast_refresh_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose chosen forecast ends before their latest target."""
     return reports.forecast_refresh_due(plan_for(spark, data_dir))

@@ -350,3 +350,29 @@ def pending_translations(plan: TripPlan) -> DataFrame:
     """Chosen descriptions that the dictionary lacks, compared byte for byte."""
     known = weather.translation_dictionary(plan.inputs.translations).select("descricao")
     return chosen_descriptions(plan).join(known, "descricao", "left_anti")
+
+
+def forecast_slot_spacing(plan: TripPlan) -> DataFrame:
+    """Per endpoint point with a chosen forecast: how its slots are spaced.
+
+    Slots are taken in stored list order, as the matching reads them.  The
+    spacing of consecutive slots shows holes in a series (which widen the
+    gap of the nearest slot) and slots out of time order (a non-positive
+    step).  One row per point, computed inside the row on the slot array.
+    """
+    slots = payloads.forecast_slots(F.col("payload"))
+    chosen = plan.forecast_lookup.where(F.col("payload").isNotNull()).select(
+        *schemas.POINT, F.transform(slots, lambda s: s["dt"]).alias("dts"),
+        F.transform(slots, lambda s: s["slot_time"]).alias("times"))
+    steps = F.transform(
+        F.slice("dts", F.lit(2), F.greatest(F.size("dts") - 1, F.lit(0))),
+        lambda d, i: d - F.element_at("dts", i + 1))
+    return chosen.select(
+        *schemas.POINT,
+        F.size("dts").alias("slots"),
+        F.try_element_at("times", F.lit(1)).alias("primeiro_slot"),
+        F.try_element_at("times", F.lit(-1)).alias("ultimo_slot"),
+        F.array_min(steps).alias("menor_passo_s"),
+        F.array_max(steps).alias("maior_passo_s"),
+        F.size(F.filter(steps, lambda x: x <= 0)).alias("fora_de_ordem"),
+    )
