@@ -13,7 +13,7 @@ and of daylight-saving rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast import schemas
@@ -29,9 +29,8 @@ def epoch_ntz() -> Column:
 # --------------------------------------------------------------------------- time
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a naive timestamp."""
-    seconds = (ts - epoch_ntz()).cast("decimal(20,6)")
-    return (seconds * F.lit(1000000)).cast("bigint")
+    """Microseconds from 1970-01-01 00:00:00 to a naive timestamp (integer arithmetic)."""
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def naive_from_epoch_seconds(dt: Column) -> Column:
@@ -136,25 +135,105 @@ def forecast_slots(payload: Column) -> Column:
     return F.filter(decoded, lambda s: s["dt"].isNotNull())
 
 
+def slot_gaps(slots: Column, target: Column) -> Column:
+    """Absolute gap in microseconds from each slot to ``target``, in list order.
+
+    An array of plain integers, so the least gap is found with a primitive
+    comparison; NULL target gives NULL gaps.
+    """
+    target_us = epoch_micros(target)
+    return F.transform(slots, lambda s: F.abs(s["dt"] * F.lit(1000000) - target_us))
+
+
+def slot_at_least_gap(slots: Column, gaps: Column) -> Column:
+    """The slot at the least of ``gaps``, the first in list order on a tie.
+
+    The result carries the slot fields plus ``gap_us``; no slot or no gap
+    (NULL target) gives NULL.
+    """
+    best = F.array_min(gaps)
+    chosen = F.element_at(slots, F.array_position(gaps, best).cast("int"))
+    return F.when(best.isNotNull(), F.struct(
+        best.alias("gap_us"),
+        chosen["slot_pos"].alias("slot_pos"),
+        chosen["slot_time"].alias("slot_time"),
+        chosen["temperatura"].alias("temperatura"),
+        chosen["descricao"].alias("descricao"),
+    ))
+
+
 def nearest_slot(slots: Column, target: Column) -> Column:
     """The slot with the least absolute gap to ``target``, ties to the lower position.
 
     The gap is measured in microseconds, before or after, with no tolerance.
     A NULL target or an empty slot list gives NULL.  The result carries the
-    slot fields plus ``gap_us``.
+    slot fields plus ``gap_us``.  On large inputs prefer
+    :func:`with_nearest_slot`, which computes the gaps once per row.
+    """
+    return slot_at_least_gap(slots, slot_gaps(slots, target))
+
+
+def series_step(slots: Column) -> tuple[Column, Column]:
+    """``(first_us, step_us)`` of a slot series whose times rise by one fixed step.
+
+    ``step_us`` is NULL unless every consecutive pair of slot times, in list
+    order, differs by the same positive number of seconds (a single slot
+    counts as regular with a step of one microsecond).  Computed once per
+    forecast point, it lets the nearest slot be found by arithmetic.
+    """
+    dts = F.transform(slots, lambda s: s["dt"])
+    n = F.size(dts)
+    steps = F.transform(F.slice(dts, F.lit(2), F.greatest(n - 1, F.lit(0))),
+                        lambda d, i: d - F.element_at(dts, i + 1))
+    lo, hi = F.array_min(steps), F.array_max(steps)
+    step_us = (F.when(n == 1, F.lit(1).cast("bigint"))
+               .when((n >= 2) & (lo > 0) & (lo == hi), lo * F.lit(1000000)))
+    first_us = F.get(dts, 0) * F.lit(1000000)
+    return first_us, step_us
+
+
+def _regular_index(n: Column, first_us: Column, step_us: Column, target_us: Column) -> Column:
+    """0-based index of the nearest slot of a regular series; ties to the earlier slot."""
+    x = target_us - first_us
+    rest = x % step_us
+    inner = ((x - rest) / step_us).cast("int") + F.when(rest * 2 > step_us, 1).otherwise(0)
+    return (F.when(x <= 0, F.lit(0))
+            .when(x >= (n - 1).cast("bigint") * step_us, n - 1)
+            .otherwise(inner))
+
+
+def with_nearest_slot(df: DataFrame, out: str, slots: str, target: Column) -> DataFrame:
+    """Add ``out``: the nearest slot of array column ``slots`` to ``target``.
+
+    When ``<slots>_passo_us`` and ``<slots>_inicio_us`` (from
+    :func:`series_step`) are columns of ``df``, a regular series is matched
+    by arithmetic on its first slot and step; any other series is scanned.
+    The scan's gap array and the chosen 1-based index are columns of their
+    own, so the optimizer keeps each in a separate projection: a row
+    computes them once, and every field of the chosen slot is read by index.
     """
+    gaps, index = f"_{out}_gaps", f"_{out}_index"
+    step_col, first_col = f"{slots}_passo_us", f"{slots}_inicio_us"
+    regular = (F.col(step_col).isNotNull() if step_col in df.columns and first_col in df.columns
+               else F.lit(False))
     target_us = epoch_micros(target)
-    ranked = F.transform(
-        slots,
-        lambda s: F.struct(
-            F.abs(s["dt"] * F.lit(1000000) - target_us).alias("gap_us"),
-            s["slot_pos"].alias("slot_pos"),
-            s["slot_time"].alias("slot_time"),
-            s["temperatura"].alias("temperatura"),
-            s["descricao"].alias("descricao"),
-        ),
-    )
-    return F.when(target.isNotNull(), F.array_min(ranked))
+    scanned = F.array_position(F.col(gaps), F.array_min(F.col(gaps))).cast("int")
+    if step_col in df.columns and first_col in df.columns:
+        by_step = _regular_index(F.size(slots), F.col(first_col), F.col(step_col), target_us) + 1
+        chosen_index = F.when(regular, by_step).otherwise(scanned)
+    else:
+        chosen_index = scanned
+    chosen = F.element_at(F.col(slots), F.col(index))
+    return (df.withColumn(gaps, F.when(~regular, slot_gaps(F.col(slots), target)))
+            .withColumn(index, chosen_index)
+            .withColumn(out, F.when(F.col(index) > 0, F.struct(
+                F.abs(chosen["dt"] * F.lit(1000000) - target_us).alias("gap_us"),
+                chosen["slot_pos"].alias("slot_pos"),
+                chosen["slot_time"].alias("slot_time"),
+                chosen["temperatura"].alias("temperatura"),
+                chosen["descricao"].alias("descricao"),
+            )))
+            .drop(gaps, index))
 
 
 def slots_at_gap(slots: Column, target: Column, gap_us: Column) -> Column:

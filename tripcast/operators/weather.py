@@ -1,11 +1,14 @@
 """Forecast series, nearest-slot matching and condition translation.
 
-Each point keeps its chosen forecast as one array of slots.  Route groups are
-equi-joined to those arrays on the exact coordinates that were requested, and
-the slot nearest to a target time is then picked inside the row with
-``array_min`` over ``(gap, position)``: a nearest as-of join with no row
-multiplication, no window and no sort.  Popular points are handled by the
-join strategy (broadcast when small, skew splitting otherwise).
+Each point keeps its chosen forecast as one array of slots, with the first
+slot time and the step of a series whose times rise by one fixed step.
+Route groups are equi-joined to those arrays on the exact coordinates that
+were requested, and the slot nearest to a target time is then picked inside
+the row: by arithmetic on the first slot and step for a regular series, by
+a scan of the integer gaps otherwise (ties to the earlier list position).
+A nearest as-of join with no row multiplication, no window and no sort.
+Popular points are handled by the join strategy (broadcast when small,
+skew splitting otherwise).
 """
 
 from __future__ import annotations
@@ -19,9 +22,17 @@ from tripcast.operators.joins import broadcast_if_small, join_dictionary
 
 
 def slot_series(chosen: DataFrame) -> DataFrame:
-    """Per point with a chosen payload: its ordered slot array (``slots``)."""
-    return chosen.where(F.col("payload").isNotNull()).select(
+    """Per point with a chosen payload: its ordered slot array (``slots``).
+
+    ``slots_inicio_us`` and ``slots_passo_us`` describe a series whose times
+    rise by one fixed step (the step is NULL otherwise), computed once per
+    point so that trips on regular series are matched by arithmetic.
+    """
+    series = chosen.where(F.col("payload").isNotNull()).select(
         *schemas.POINT, payloads.forecast_slots(F.col("payload")).alias("slots"))
+    first_us, step_us = payloads.series_step(F.col("slots"))
+    return series.select(*schemas.POINT, "slots", first_us.alias("slots_inicio_us"),
+                         step_us.alias("slots_passo_us"))
 
 
 def decode_forecast(chosen: DataFrame) -> DataFrame:
@@ -51,12 +62,14 @@ def with_slot_arrays(groups: DataFrame, series: DataFrame) -> DataFrame:
     gets a NULL array.  Run on route groups (one row per key and leg group),
     this join is proportional to distinct requests, not to trips.
     """
-    origin = series.select(F.col("latitude").alias("origem_latitude"),
-                           F.col("longitude").alias("origem_longitude"),
-                           F.col("slots").alias("slots_origem"))
-    destination = series.select(F.col("latitude").alias("destino_latitude"),
-                                F.col("longitude").alias("destino_longitude"),
-                                F.col("slots").alias("slots_destino"))
+    def end(prefix: str, out: str) -> DataFrame:
+        return series.select(F.col("latitude").alias(f"{prefix}_latitude"),
+                             F.col("longitude").alias(f"{prefix}_longitude"),
+                             F.col("slots").alias(out),
+                             F.col("slots_inicio_us").alias(f"{out}_inicio_us"),
+                             F.col("slots_passo_us").alias(f"{out}_passo_us"))
+
+    origin, destination = end("origem", "slots_origem"), end("destino", "slots_destino")
     return (groups
             .join(origin, ["origem_latitude", "origem_longitude"], "left")
             .join(destination, ["destino_latitude", "destino_longitude"], "left"))
@@ -75,10 +88,9 @@ def pick_slots(df: DataFrame, departure: str = "data_rota", minutes: str = "temp
     if zone is not None:
         origin_target = payloads.local_to_utc(origin_target, zone)
     destination_target = payloads.plus_minutes(origin_target, F.col(minutes))
-    return (df.withColumn("data_chegada", arrival)
-            .withColumn("slot_origem", payloads.nearest_slot(F.col("slots_origem"), origin_target))
-            .withColumn("slot_destino",
-                        payloads.nearest_slot(F.col("slots_destino"), destination_target)))
+    rows = df.withColumn("data_chegada", arrival)
+    rows = payloads.with_nearest_slot(rows, "slot_origem", "slots_origem", origin_target)
+    return payloads.with_nearest_slot(rows, "slot_destino", "slots_destino", destination_target)
 
 
 def translation_dictionary(translations: DataFrame) -> DataFrame:

@@ -180,14 +180,12 @@ def reference_rows(plan: TripPlan) -> DataFrame:
     weather_side = weather.with_slot_arrays(groups, plan.slot_series).select(
         *schemas.DIRECTIONS_KEY,
         F.col("tempo_rota").alias("b_tempo"),
-        "slots_origem", "slots_destino")
+        *[f"slots_{end}{part}" for end in ("origem", "destino")
+          for part in ("", "_inicio_us", "_passo_us")])
     pairs = route_side.join(weather_side, schemas.DIRECTIONS_KEY, "inner")
     rows = plan.trips.join(routes.as_trip_key(pairs), schemas.TRIP_KEY, "inner")
     arrival_target = F.col("b_tempo")
-    rows = (rows
-            .withColumn("slot_origem", payloads.nearest_slot(
-                F.col("slots_origem"), F.col("data_rota")))
-            .withColumn("slot_destino", payloads.nearest_slot(
-                F.col("slots_destino"),
-                payloads.plus_minutes(F.col("data_rota"), arrival_target))))
+    rows = payloads.with_nearest_slot(rows, "slot_origem", "slots_origem", F.col("data_rota"))
+    rows = payloads.with_nearest_slot(rows, "slot_destino", "slots_destino",
+                                      payloads.plus_minutes(F.col("data_rota"), arrival_target))
     return enrichment_columns(plan.with_weather(rows))
