@@ -168,8 +168,8 @@ def trip_weather(plan: TripPlan, zone: str | None = None,
     return plan.with_weather(rows).select(*WEATHER_COLUMNS)
 
 
-def reference_rows(plan: TripPlan) -> DataFrame:
-    """The reference's row multiplication: for each trip, every routable group
+def legacy_rows(plan: TripPlan) -> DataFrame:
+    """The legacy row multiplication of earlier output: for each trip, every routable group
     paired with the weather computed for every group of the same trip.
 
     Pairs are formed per request key (groups of one route), then trips are

@@ -93,7 +93,7 @@ def duration_texts(directions_raw: DataFrame) -> DataFrame:
 
 
 def distance_values(directions_raw: DataFrame) -> DataFrame:
-    """Each distinct distance text with the number the reference rule reads."""
+    """Each distinct distance text with the number the standard rule reads."""
     return distance_texts(directions_raw).select(
         "distance_text", distance_value(F.col("distance_text")).alias("distancia"))
 
@@ -112,7 +112,7 @@ def duration_values(directions_raw: DataFrame, abbreviations: bool = False) -> D
 
 
 def unparsed_route_texts(directions_raw: DataFrame) -> DataFrame:
-    """Leg texts the reference rules cannot read, with how many legs carry them."""
+    """Leg texts the standard rules cannot read, with how many legs carry them."""
     legs = route_legs(directions_raw)
     bad_distance = legs.where(distance_value(F.col("distance_text")).isNull()).select(
         F.lit("distancia").alias("campo"), F.col("distance_text").alias("texto"))

@@ -103,7 +103,7 @@ def multi_leg_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- text rules
 
 def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes of every distinct leg duration text, by the reference rule."""
+    """Minutes of every distinct leg duration text, by the standard rule."""
     return quality.duration_values(tables(spark, data_dir).directions_raw())
 
 
@@ -113,7 +113,7 @@ def duration_with_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def distance_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of every distinct leg distance text, by the reference rule."""
+    """Number of every distinct leg distance text, by the standard rule."""
     return quality.distance_values(tables(spark, data_dir).directions_raw())
 
 
@@ -123,7 +123,7 @@ def unit_aware_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_route_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leg texts the reference rules cannot read."""
+    """Leg texts the standard rules cannot read."""
     return quality.unparsed_route_texts(tables(spark, data_dir).directions_raw())
 
 
@@ -221,8 +221,8 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_enrichment_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-column result with the reference's pairing of leg groups."""
-    return enrichment.reference_rows(plan_for(spark, data_dir))
+    """The 20-column result with the legacy pairing of leg groups, to compare with earlier output."""
+    return enrichment.legacy_rows(plan_for(spark, data_dir))
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
