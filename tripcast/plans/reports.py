@@ -283,10 +283,12 @@ def forecast_refresh_due(plan: TripPlan) -> DataFrame:
                                         F.col("data_chegada").alias("alvo")))
                .where(F.col("alvo").isNotNull())
                .groupBy(*schemas.POINT).agg(F.max("alvo").alias("alvo_max")))
-    chosen = plan.forecast_lookup.select(
-        *schemas.POINT, "obtido_em",
-        F.array_max(F.transform(payloads.forecast_slots(F.col("payload")),
-                                lambda s: s["slot_time"])).alias("slot_max"))
+    # The slot series is the one the matching already decoded, not a second parse.
+    last_slot = plan.slot_series.select(
+        *schemas.POINT,
+        F.array_max(F.transform("slots", lambda s: s["slot_time"])).alias("slot_max"))
+    chosen = plan.forecast_lookup.select(*schemas.POINT, "obtido_em").join(
+        last_slot, schemas.POINT, "left")
     joined = targets.join(chosen, schemas.POINT, "inner")
     return joined.where(F.col("slot_max").isNull() | (F.col("alvo_max") > F.col("slot_max"))) \
         .select(*schemas.POINT, "alvo_max", "slot_max", "obtido_em")
