@@ -189,3 +189,17 @@ def legacy_rows(plan: TripPlan) -> DataFrame:
     rows = payloads.with_nearest_slot(rows, "slot_destino", "slots_destino",
                                       payloads.plus_minutes(F.col("data_rota"), arrival_target))
     return enrichment_columns(plan.with_weather(rows))
+
+
+# Names of the temporary views that expose a run to SQL.
+VIEW_NAMES = ("pessoas", "rotas", "transito", "clima")
+
+
+def register_views(plan: TripPlan) -> None:
+    """Expose a run to ``spark.sql``: the two source tables, the route summary
+    (``transito``, one row per trip and leg group) and the weather at both
+    ends of its routable rows (``clima``)."""
+    plan.inputs.pessoas.createOrReplaceTempView("pessoas")
+    plan.inputs.rotas.createOrReplaceTempView("rotas")
+    plan.route_summary.createOrReplaceTempView("transito")
+    trip_weather(plan).createOrReplaceTempView("clima")

@@ -65,9 +65,26 @@ CSV_READ_OPTIONS = {
 VERSION_PREFIX = "version="
 
 
-def write_daily_csv(result: DataFrame, path: str) -> None:
-    """Write the 20-column daily result as CSV part files under ``path``."""
-    result.select(*schemas.OUTPUT_COLUMNS).write.options(**CSV_WRITE_OPTIONS).csv(path)
+OUTPUT_ORDER = ["cod_pessoa", "cod_rota"]
+
+
+def sorted_output(result: DataFrame) -> DataFrame:
+    """The daily result ordered by traveller, then trip (NULL first).
+
+    A global sort: Spark range-partitions on the keys, so the work stays
+    parallel and part ``i`` holds keys before part ``i + 1``; reading the
+    parts in name order gives the rows in order.
+    """
+    return result.select(*schemas.OUTPUT_COLUMNS).orderBy(*OUTPUT_ORDER)
+
+
+def write_daily_csv(result: DataFrame, path: str, ordered: bool = False) -> None:
+    """Write the 20-column daily result as CSV part files under ``path``.
+
+    ``ordered`` writes the parts in traveller and trip order (:func:`sorted_output`).
+    """
+    rows = sorted_output(result) if ordered else result.select(*schemas.OUTPUT_COLUMNS)
+    rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
