@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import tokenization
+from tripcast.llm import credentials, decontamination, near_duplicates, tokenization, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,36 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenization.encode_and_decode(docs).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts with the two labels the chain predicts: of low quality, and toxic."""
+    labels = table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its probability of being of low quality and of being toxic."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, labelled_texts(spark, data_dir), ["low_quality", "toxic"])
+    return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") > 0.5).alias("toxic"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of each document: counts by kind, a digest of the certain spans, and all spans."""
+    found = credentials.find_credentials(table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(credentials.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(credentials.listed("base"), 256).alias("base_sha256"),
+                        credentials.listed("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of near copies."""
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))

@@ -6,6 +6,7 @@ memory a task needs does not depend on how many rows Spark puts into a batch.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ SPACED = np.arange(256, dtype=np.uint8)
 SPACED[9:14] = 32
 FOLDED = SPACED.copy()
 FOLDED[65:91] += 32
+#: As FOLDED, and ASCII punctuation to a space.
+LETTERS = np.where(np.isin(FOLDED, np.frombuffer(string.punctuation.encode(), np.uint8)), 32, FOLDED).astype(np.uint8)
 
 
 class Words(NamedTuple):

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from tripcast.llm.text_blocks import SPACED, blocks, raw, raw_bytes, strings, wo
 WINDOW = 32
 MEAN_CHUNK = 1024
 #: Words whose ids a Python worker keeps from one block to the next.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
@@ -65,24 +64,17 @@ class Codec:
             raise ValueError("the tokenizer must drop white space between words")
         size = self.tokenizer.get_vocab_size()
         self.tokens = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], pa.large_string())
-        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.known: dict[str, bytes] = {}
 
     def word_ids(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each word as bytes (little-endian, 32 bits each)."""
-        found = pc.index_in(vocabulary, value_set=self.known)
-        new = vocabulary.filter(pc.is_null(found))
-        if len(new):
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), np.dtype("<u4"))
-            ends = np.cumsum([0, *map(len, ids)]) * 4
-            fresh = strings(flat.view(np.uint8), ends, pa.large_binary())
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known, self.ids = self.known[:0], self.ids[:0]
-                if len(new) < len(vocabulary):
-                    return self.word_ids(vocabulary)
-            self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, fresh])
-            found = pc.index_in(vocabulary, value_set=self.known)
-        return self.ids.take(found)
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        listed = vocabulary.to_pylist()
+        new = [word for word in listed if word not in self.known]
+        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        return pa.array([self.known[word] for word in listed], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as bytes."""
