@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.storage import stored
 from tripcast.llm.text_blocks import blocks, mixed, word_hashes, words
-from tripcast.session import scratch_path
 
 NGRAM = 5
 BANDS, ROWS = 32, 6
@@ -34,13 +34,6 @@ VALUES = BANDS * ROWS
 STEP = 16
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back, so that later steps do not repeat it."""
-    path = scratch_path(df.sparkSession, "near-duplicates")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's word n-grams; a shorter text is one n-gram."""
     found = words(texts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import credentials, decontamination, near_duplicates, tokenization, toxicity
+from tripcast.llm import credentials, decontamination, licences, near_duplicates, sharding, tokenization, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,20 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near copies."""
     return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Each document with its place in one of 16 shards of near equal bytes.
+
+    Language and length are the dimensions: copies agree in both, so they mostly share a shard.
+    """
+    docs = table(spark, data_dir, "documents")
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes")).first().bytes or 0
+    placed = sharding.assign_shards(docs, max(1, -(-total // shards)), ("lang", "n_chars"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that documents carry."""
+    return licences.find_licences(table(spark, data_dir, "documents"))
