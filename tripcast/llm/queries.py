@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import credentials, decontamination, licences, near_duplicates, sharding, tokenization, toxicity
+from tripcast.llm import (
+    chat, credentials, decontamination, licences, near_duplicates, sharding, tokenization, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,12 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that documents carry."""
     return licences.find_licences(table(spark, data_dir, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations and digests what can be read back from the result."""
+    held = chat.read_back(chat.format_conversations(turns))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return held.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+                       F.char_length("loss_text").cast("long").alias("loss_chars"),
+                       F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars")
