@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import (
-    chat, credentials, decontamination, licences, near_duplicates, sharding, tokenization, toxicity)
+    chat, credentials, decontamination, licences, near_duplicates, neighbours, sharding, tokenization,
+    toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +79,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return held.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
                        F.char_length("loss_text").cast("long").alias("loss_chars"),
                        F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
