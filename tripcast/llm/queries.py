@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import (
-    chat, credentials, decontamination, licences, near_duplicates, neighbours, sharding, tokenization,
-    toxicity)
+    chat, credentials, decontamination, licences, near_duplicates, neighbours, scoring, sharding,
+    tokenization, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding."""
     vectors = table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each text, with a seventh of the documents held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = scoring.score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
