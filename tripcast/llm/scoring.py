@@ -8,6 +8,9 @@ of its class times its share in the class, taken from the counts.
 Texts are read in windows of 32 ids that overlap by half.  Each id is scored once,
 in the second half of a window, so it is predicted from at least 16 earlier ids where there are any.
 
+A frequent word is often surer as a whole than in parts, so the probability of each word is a mixture
+of its frequency and of what the model gives to its ids.
+
 The baseline is the smoothed frequency of whole words.  The counts of frequent words (their number
 is bounded, as each has a fixed share of all words) go to the tasks; those of the
 rest are joined.
@@ -31,6 +34,8 @@ from tripcast.llm.tokenization import Codec, joined
 HALF, WIDTH, CLASSES = 16, 32, 64
 END = 50256
 FREQUENT = 1 / 50_000
+#: Share of the whole-word frequencies in the probability of a word.
+WHOLE = 0.4
 
 
 class Subwords(Codec):
@@ -48,13 +53,14 @@ class Subwords(Codec):
         return self.word_ids(spaced)
 
 
-def text_ids(subwords: Subwords, found) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each followed by the end, and where texts begin."""
-    coded = joined(subwords.of_words(found.vocabulary).take(pa.array(found.codes)), found.starts)
-    data, offsets = raw_bytes(coded)
+def text_ids(subwords: Subwords, found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all texts, each followed by the end, where texts begin, and where words begin."""
+    coded = subwords.of_words(found.vocabulary).take(pa.array(found.codes))
+    sizes = np.insert(pc.binary_length(coded).to_numpy() // 4, found.starts[1:], 1)
+    data, offsets = raw_bytes(joined(coded, found.starts))
     offsets = offsets // 4
     ids = np.insert(data.view("<u4").astype(np.int32), offsets[1:], END)
-    return ids, offsets + np.arange(len(offsets))
+    return ids, offsets + np.arange(len(offsets)), np.cumsum(sizes) - sizes
 
 
 def windows(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +209,7 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
 
     share = sample_words / max(n_train, 1)
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).select("text").toArrow()
-    ids, starts = text_ids(Subwords(definition), words(pc.fill_null(sample.column("text").combine_chunks(), "").cast(pa.large_string())))
+    ids, starts, _ = text_ids(Subwords(definition), words(pc.fill_null(sample.column("text").combine_chunks(), "").cast(pa.large_string())))
     classes = id_classes(ids, END + 1)
     at, read = windows(classes[ids], starts)
     model = Attention()
@@ -215,7 +221,7 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
         subwords = Subwords(definition)
         for block in blocks(batches, limit=2 << 20):
             found = words(block.column("text"))
-            ids, starts = text_ids(subwords, found)
+            ids, starts, word_starts = text_ids(subwords, found)
             of = classes[ids]
             at, read = windows(of, starts)
             chance = id_share[ids]
@@ -224,10 +230,11 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
                 row, slot = np.nonzero(there >= 0)
                 place = there[row, slot]
                 chance[place] += model.forward(read[part:part + 2_048])[0][row, slot, of[place]]
-            scores = np.add.reduceat(chance, starts[:-1]) / np.log(10)
-
             known = pc.fill_null(pc.index_in(found.vocabulary, value_set=frequent_words), -1).to_numpy()
             n = frequent_counts[known][found.codes]
+            whole = np.log(np.maximum(np.insert(n, found.starts[1:], texts) / max(n_train, 1), 1e-300))
+            chance = np.logaddexp(np.log(WHOLE) + whole, np.log(1 - WHOLE) + np.add.reduceat(chance, word_starts))
+            scores = np.add.reduceat(chance, found.starts[:-1] + np.arange(len(block))) / np.log(10)
             base = np.concatenate([[0.0], np.cumsum(np.where(n > 0, np.log10((n + 1) / (n_train + kinds + 1)), 0))])
             sure = np.concatenate([[0], np.cumsum(n > 0)])
             hashes = word_hashes(found.vocabulary).view(np.int64)[found.codes[n == 0]]
