@@ -8,10 +8,10 @@ of its class times its share in the class, taken from the counts.
 Texts are read in windows of 32 ids that overlap by half.  Each id is scored once,
 in the second half of a window, so it is predicted from at least 16 earlier ids where there are any.
 
-A frequent word is often surer as a whole than in parts, so the probability of each word is a mixture
-of its frequency and of what the model gives to its ids.
+A word that was met before is often surer as a whole than in parts, so the probability of each word is a mixture
+of its frequency, its share in the text so far, and what the model gives to its ids.
 
-The baseline is the smoothed frequency of whole words.  The counts of frequent words (their number
+The baseline is the smoothed frequency of whole words.  For both, the counts of frequent words (their number
 is bounded, as each has a fixed share of all words) go to the tasks; those of the
 rest are joined.
 """
@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripcast.llm.storage import stored
-from tripcast.llm.text_blocks import blocks, raw_bytes, word_hashes, words
+from tripcast.llm.text_blocks import Words, blocks, raw_bytes, word_hashes, words
 from tripcast.llm.tokenization import Codec, joined
 
 HALF, WIDTH, CLASSES = 16, 32, 64
 END = 50256
 FREQUENT = 1 / 50_000
-#: Share of the whole-word frequencies in the probability of a word.
-WHOLE = 0.4
+#: Shares of the whole-word frequencies and of the text so far in the probability of a word.
+WHOLE, EARLIER = 0.6, 0.25
 
 
 class Subwords(Codec):
@@ -53,7 +53,7 @@ class Subwords(Codec):
         return self.word_ids(spaced)
 
 
-def text_ids(subwords: Subwords, found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_ids(subwords: Subwords, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by the end, where texts begin, and where words begin."""
     coded = subwords.of_words(found.vocabulary).take(pa.array(found.codes))
     sizes = np.insert(pc.binary_length(coded).to_numpy() // 4, found.starts[1:], 1)
@@ -80,6 +80,18 @@ def windows(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(there, at, -1)[:, HALF:], read
 
 
+def shares_so_far(found: Words) -> np.ndarray:
+    """For each word, its share among the words before it in its text."""
+    text = np.repeat(np.arange(len(found.starts) - 1), np.diff(found.starts))
+    order = np.lexsort((found.codes, text))
+    same = text[order] * np.int64(len(found.vocabulary) + 1) + found.codes[order]
+    place = np.arange(len(order))
+    begins = np.concatenate([[True], same[1:] != same[:-1]])[:len(order)]
+    met = np.empty(len(order))
+    met[order] = place - np.maximum.accumulate(np.where(begins, place, 0))
+    return met / np.maximum(place - found.starts[text], 1)
+
+
 class Attention:
     """One layer of causal self-attention that predicts the next class."""
 
@@ -232,28 +244,36 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
                 chance[place] += model.forward(read[part:part + 2_048])[0][row, slot, of[place]]
             known = pc.fill_null(pc.index_in(found.vocabulary, value_set=frequent_words), -1).to_numpy()
             n = frequent_counts[known][found.codes]
-            whole = np.log(np.maximum(np.insert(n, found.starts[1:], texts) / max(n_train, 1), 1e-300))
-            chance = np.logaddexp(np.log(WHOLE) + whole, np.log(1 - WHOLE) + np.add.reduceat(chance, word_starts))
-            scores = np.add.reduceat(chance, found.starts[:-1] + np.arange(len(block))) / np.log(10)
+            met = np.insert(n, found.starts[1:], texts)
+            spelled = np.exp(np.maximum(np.add.reduceat(chance, word_starts), -700))
+            ends = found.starts[1:] + np.arange(len(block))
+            parts = (1 - WHOLE - EARLIER) * spelled + EARLIER * np.insert(shares_so_far(found), found.starts[1:], 0)
+            settled = met > 0
+            settled[ends] = True
+            mixture = np.where(settled, np.log10(WHOLE * met / max(n_train, 1) + parts), 0)
+            scores = np.add.reduceat(mixture, found.starts[:-1] + np.arange(len(block)))
             base = np.concatenate([[0.0], np.cumsum(np.where(n > 0, np.log10((n + 1) / (n_train + kinds + 1)), 0))])
             sure = np.concatenate([[0], np.cumsum(n > 0)])
             hashes = word_hashes(found.vocabulary).view(np.int64)[found.codes[n == 0]]
             rare = np.arange(len(sure)) - sure
-            ends, first = found.starts[1:], found.starts[:-1]
+            last, first = found.starts[1:], found.starts[:-1]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("learnt"), pa.array(np.diff(found.starts) + 1), pa.array(sure[ends] - sure[first]),
-                 pa.array(base[ends] - base[first]), pa.array(scores),
-                 pa.ListArray.from_arrays(pa.array(rare[found.starts].astype(np.int32)), pa.array(hashes))],
+                [block.column("doc_id"), block.column("learnt"), pa.array(np.diff(found.starts) + 1), pa.array(sure[last] - sure[first]),
+                 pa.array(base[last] - base[first]), pa.array(scores),
+                 pa.ListArray.from_arrays(pa.array(rare[found.starts].astype(np.int32)), 
+                                          pa.StructArray.from_arrays([pa.array(hashes), pa.array(parts[~settled])], ["hash", "parts"]))],
                 ["doc_id", "learnt", "n_tokens", "sure", "base", "score", "rare"])
 
-    schema = "doc_id long, learnt boolean, n_tokens long, sure long, base double, score double, rare array<long>"
+    schema = "doc_id long, learnt boolean, n_tokens long, sure long, base double, score double, rare array<struct<hash:long,parts:double>>"
     scored = stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     log_share = lambda n: F.log10((n + 1) / F.lit(float(n_train + kinds + 1)))
-    met = (scored.select("row", F.explode("rare").alias("hash")).join(counts.select("hash", "n"), "hash")
-           .groupBy("row").agg(F.count("*").alias("met"), F.sum(log_share(F.col("n"))).alias("met_score")))
+    n = F.coalesce("n", F.lit(0))
+    mixture = F.log10(WHOLE * n / max(n_train, 1) + F.col("parts"))
+    met = (scored.select("row", F.inline("rare")).join(counts.select("hash", "n"), "hash", "left")
+           .groupBy("row").agg(F.count("n").alias("met"), F.sum(log_share(n)).alias("rare_base"), F.sum(mixture).alias("rare_score")))
     met_count = F.coalesce("met", F.lit(0))
-    unknown = F.size("rare") - met_count
-    base = F.col("base") + F.coalesce("met_score", F.lit(0.0)) + unknown * log_share(F.lit(0)) + log_share(F.lit(texts))
+    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + log_share(F.lit(texts))
     return scored.join(met, "row", "left").select(
         "doc_id", "learnt", "n_tokens", (F.col("sure") + met_count + int(texts > 0)).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
