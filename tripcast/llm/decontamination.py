@@ -52,7 +52,7 @@ class ItemIndex:
         term, item = keys // len(items), keys % len(items)
         frequency = np.bincount(term, minlength=len(self.terms))
         idf = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        norm = K1 * (1 - B + B * lengths / max(lengths.sum() / max(len(items), 1), 1))
         self.item, self.weight = item, idf[term] * counts * (K1 + 1) / (counts + norm[item])
         self.posting = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.needed = threshold * np.bincount(item, self.weight, len(items))

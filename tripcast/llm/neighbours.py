@@ -116,7 +116,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 4_000) -> DataFrame:
+def build_index(vectors: DataFrame, shard_rows: int) -> DataFrame:
     """One row per shard: ``size`` (of its vectors), ``shard``, ``ids``, ``vectors``, ``point`` and ``edges`` as bytes."""
     shards = max(1, -(-vectors.count() // shard_rows))
 
@@ -148,14 +148,15 @@ def usable(vectors: DataFrame) -> DataFrame:
             .distinct().withColumn("size", F.size("vector")))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_rows: int = 2_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_rows: int = 2_000,
+            shard_rows: int = 4_000) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables hold ``vec_id`` and ``embedding``.  A query's own id is no candidate.  Ties go to the
     smaller id.  Vectors that are null, zero, or hold a null or non-finite component take
     no part, and only vectors of equal length are compared.  Repeated rows count once.
     """
-    index = stored(build_index(usable(vectors)), "neighbours")
+    index = stored(build_index(usable(vectors), shard_rows), "neighbours")
     asked = usable(queries)
     blocks = max(1, -(-asked.count() // block_rows))
     asked = (asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))

@@ -69,6 +69,15 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             first = last
 
 
+def blocks_with_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The blocks, each with its texts as they came, nulls included."""
+    for batch in batches:
+        at = 0
+        for block in blocks([batch]):
+            yield block, batch.column("text").slice(at, len(block))
+            at += len(block)
+
+
 def words(texts: pa.Array, table: np.ndarray = FOLDED) -> Words:
     """Words between white space, after mapping every byte through ``table``."""
     data, offsets = raw(texts)

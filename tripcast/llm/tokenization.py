@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tripcast.llm.text_blocks import SPACED, blocks, raw, raw_bytes, strings, words
+from tripcast.llm.text_blocks import SPACED, blocks_with_texts, raw, raw_bytes, strings, words
 
 WINDOW = 32
 MEAN_CHUNK = 1024
@@ -127,10 +127,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     def run(batches):
         own = codec(definition)
-        for block in blocks(batches):
+        for block, texts in blocks_with_texts(batches):
             ids = own.encode(block.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [*(c.cast(pa.string()) if n == "text" else c for n, c in zip(block.schema.names, block.columns)),
+                [*(texts if n == "text" else c for n, c in zip(block.schema.names, block.columns)),
                  ids.cast(pa.binary()), own.decode(ids).cast(pa.string())],
                 [*block.schema.names, "ids", "decoded"])
 

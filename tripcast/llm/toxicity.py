@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.llm.text_blocks import blocks, mixed, raw, words
+from tripcast.llm.text_blocks import blocks, blocks_with_texts, mixed, raw, words
 
 BUCKETS = 1 << 20
 PART = 5
@@ -162,7 +162,7 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
     docs = docs.drop(*names)
 
     def predict(batches):
-        for block in blocks(batches):
+        for block, texts in blocks_with_texts(batches):
             found = words(block.column("text"))
             owner, part = word_parts(found.vocabulary)
             at = np.minimum(np.searchsorted(parts, part), max(len(parts) - 1, 0))
@@ -173,7 +173,7 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
                 sums = np.concatenate([[0.0], np.cumsum(by_word[found.codes])])
                 margin = np.diff(sums[found.starts]) + probabilities @ end[:-1] + end[-1]
                 probabilities = np.column_stack([probabilities, sigmoid(margin)])
-            columns = [c.cast(pa.string()) if n == "text" else c for n, c in zip(block.schema.names, block.columns)]
+            columns = [texts if n == "text" else c for n, c in zip(block.schema.names, block.columns)]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(p) for p in probabilities.T)],
                                              [*block.schema.names, *names])
 
