@@ -60,7 +60,7 @@ def test_trip_enrichment_stream_survives_a_restart(spark, small_dir):
                                                processing_time=processing_time)
 
     _run_twice(start)
-    got = oracle.spark_rows(trip_streams.read_output(spark, output, schemas.WEATHER_TRAFFIC))
+    got = oracle.spark_rows(trip_streams.read_output(spark, output, schemas.DAILY_RESULT))
     want = oracle.spark_rows(queries.trip_enrichment(spark, small_dir))
     assert got == want
 

@@ -21,7 +21,7 @@ def _row(cod_rota, nome="Ana", distancia=1.5, tempo=10, temp=21.25, cond="céu l
 
 
 def _frame(spark, rows):
-    return spark.createDataFrame(rows, schemas.WEATHER_TRAFFIC)
+    return spark.createDataFrame(rows, schemas.DAILY_RESULT)
 
 
 def _folder():
@@ -37,7 +37,7 @@ def test_csv_round_trip_keeps_every_value(spark):
     warehouse.write_daily_csv(_frame(spark, rows), csv_path)
     table = warehouse.WarehouseTable(spark, os.path.join(_folder(), "table"))
     loaded = warehouse.load_daily_csv(spark, csv_path, table)
-    assert loaded.schema == schemas.WEATHER_TRAFFIC
+    assert loaded.schema == schemas.DAILY_RESULT
     assert sorted(map(tuple, loaded.collect())) == sorted(rows, key=lambda r: r[1])
 
 

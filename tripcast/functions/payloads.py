@@ -108,6 +108,15 @@ def first_route_steps(routes: Column) -> Column:
 
 # ----------------------------------------------------------------------- forecast
 
+#: Epoch seconds of the first and last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def usable_time(dt: Column) -> Column:
+    """``dt`` if it lies in the range of timestamps, else NULL."""
+    return F.when(dt.between(FIRST_SECOND, LAST_SECOND), dt)
+
+
 def forecast_list(payload: Column) -> Column:
     """The slot list of a forecast body; NULL unless the body is a JSON object."""
     parsed = F.from_json(payload, schemas.FORECAST_PAYLOAD)
@@ -115,7 +124,7 @@ def forecast_list(payload: Column) -> Column:
 
 
 def forecast_slots(payload: Column) -> Column:
-    """Slots with a time, in stored list order.
+    """Slots with a possible time, in stored list order.
 
     ``array<struct<slot_pos, dt, slot_time, temperatura, descricao>>``;
     ``slot_pos`` is the position in the list as stored, counting elements that
@@ -126,8 +135,8 @@ def forecast_slots(payload: Column) -> Column:
         F.coalesce(forecast_list(payload), F.array()),
         lambda e, i: F.struct(
             i.alias("slot_pos"),
-            e["dt"].alias("dt"),
-            naive_from_epoch_seconds(e["dt"]).alias("slot_time"),
+            usable_time(e["dt"]).alias("dt"),
+            naive_from_epoch_seconds(usable_time(e["dt"])).alias("slot_time"),
             e["main"]["temp"].alias("temperatura"),
             F.get(e["weather"], 0)["description"].alias("descricao"),
         ),
@@ -162,17 +171,6 @@ def slot_at_least_gap(slots: Column, gaps: Column) -> Column:
     ))
 
 
-def nearest_slot(slots: Column, target: Column) -> Column:
-    """The slot with the least absolute gap to ``target``, ties to the lower position.
-
-    The gap is measured in microseconds, before or after, with no tolerance.
-    A NULL target or an empty slot list gives NULL.  The result carries the
-    slot fields plus ``gap_us``.  On large inputs prefer
-    :func:`with_nearest_slot`, which computes the gaps once per row.
-    """
-    return slot_at_least_gap(slots, slot_gaps(slots, target))
-
-
 def series_step(slots: Column) -> tuple[Column, Column]:
     """``(first_us, step_us)`` of a slot series whose times rise by one fixed step.
 

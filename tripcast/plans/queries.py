@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.operators import lookup, routes, weather
-from tripcast.plans import enrichment, quality, reports, warehouse
+from tripcast.plans import daily, enrichment, quality, reports, warehouse
 from tripcast.plans.enrichment import TripInputs, TripPlan
 from tripcast.session import scratch_path
 from tripcast.sources.tables import TripTables
@@ -356,13 +356,12 @@ def latest_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.chosen_directions(tables(spark, data_dir).directions_raw())
 
 
-def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current response per point in the whole forecast log."""
-    return lookup.chosen_forecasts(tables(spark, data_dir).forecast_raw())
-
+# ------------------------------------------------------------------- warehouse
 
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily job over stored responses, into a fresh folder: rows per written table."""
+    return daily.run_daily(tables(spark, data_dir), scratch_path(spark, "daily-run"))
 
-# ------------------------------------------------------------------- warehouse
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily result as CSV, then load it into a fresh typed warehouse table."""
@@ -384,7 +383,7 @@ def trip_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = trip_streams.enrich_trip_stream(read_stream(spark, t.path("rotas"), schemas.ROTAS),
                                             static, output, checkpoint, available_now=True)
     query.awaitTermination()
-    return trip_streams.read_output(spark, output, schemas.WEATHER_TRAFFIC)
+    return trip_streams.read_output(spark, output, schemas.DAILY_RESULT)
 
 
 def pending_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:

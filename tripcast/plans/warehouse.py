@@ -78,18 +78,19 @@ def sorted_output(result: DataFrame) -> DataFrame:
     return result.select(*schemas.OUTPUT_COLUMNS).orderBy(*OUTPUT_ORDER)
 
 
-def write_daily_csv(result: DataFrame, path: str, ordered: bool = False) -> None:
+def write_daily_csv(result: DataFrame, path: str, ordered: bool = False, mode: str = "errorifexists") -> None:
     """Write the 20-column daily result as CSV part files under ``path``.
 
     ``ordered`` writes the parts in traveller and trip order (:func:`sorted_output`).
+    ``mode`` is the save mode; ``overwrite`` replaces an earlier run.
     """
     rows = sorted_output(result) if ordered else result.select(*schemas.OUTPUT_COLUMNS)
-    rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    rows.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of the daily CSV; evaluating it fails on a malformed line."""
-    return spark.read.schema(schemas.WEATHER_TRAFFIC).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(schemas.DAILY_RESULT).options(**CSV_READ_OPTIONS).csv(path)
 
 
 class WarehouseTable:
@@ -136,15 +137,15 @@ class WarehouseTable:
         """The newest committed version, empty with the declared schema if none."""
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], schemas.WEATHER_TRAFFIC)
-        return self.spark.read.schema(schemas.WEATHER_TRAFFIC).parquet(self._version_path(version))
+            return self.spark.createDataFrame([], schemas.DAILY_RESULT)
+        return self.spark.read.schema(schemas.DAILY_RESULT).parquet(self._version_path(version))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next version and return the committed table."""
         existing = self._version_numbers(committed_only=False)
         number = (existing[-1] if existing else 0) + 1
         rows.select(*schemas.OUTPUT_COLUMNS).write.parquet(self._version_path(number))
-        return self.spark.read.schema(schemas.WEATHER_TRAFFIC).parquet(self._version_path(number))
+        return self.spark.read.schema(schemas.DAILY_RESULT).parquet(self._version_path(number))
 
 
 def load_daily_csv(spark: SparkSession, csv_path: str, table: WarehouseTable) -> DataFrame:

@@ -46,7 +46,7 @@ TRANSLATIONS = T.StructType([
 ])
 
 # The 20 output columns, in the order the warehouse table declares them.
-WEATHER_TRAFFIC = T.StructType([
+DAILY_RESULT = T.StructType([
     T.StructField("cod_pessoa", T.LongType()),
     T.StructField("cod_rota", T.LongType()),
     T.StructField("nome", T.StringType()),
@@ -69,7 +69,7 @@ WEATHER_TRAFFIC = T.StructType([
     T.StructField("condicao_clima_destino", T.StringType()),
 ])
 
-OUTPUT_COLUMNS = [f.name for f in WEATHER_TRAFFIC.fields]
+OUTPUT_COLUMNS = [f.name for f in DAILY_RESULT.fields]
 
 # Declared VARCHAR widths of the source database.
 DECLARED_WIDTHS = {

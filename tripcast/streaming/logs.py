@@ -11,8 +11,7 @@ The keyed table is log-structured.  Each micro-batch writes the keys it
 changed, with their new current response, to ``batch_id=<n>``; a restarted
 batch overwrites its own folder, so no row is applied twice.  Reading the
 table takes, per key, the greatest response over all folders, which is the
-last one written for it.  :func:`compact_current` folds the folders into one
-snapshot when they pile up.
+last one written for it.
 """
 
 from __future__ import annotations
@@ -63,13 +62,6 @@ def read_current(spark: SparkSession, table_path: str, keys: Sequence[str],
     return chosen.select(*keys, "c.id_resposta", "c.obtido_em", "c.payload")
 
 
-def compact_current(spark: SparkSession, table_path: str, snapshot_path: str,
-                    keys: Sequence[str], schema) -> DataFrame:
-    """Write the current table as one snapshot folder and return it."""
-    read_current(spark, table_path, keys, schema).write.parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
-
-
 def _current_schema(log_schema: T.StructType, keys: Sequence[str]) -> T.StructType:
     fields = {f.name: f for f in log_schema.fields}
     return T.StructType([fields[c] for c in [*keys, "id_resposta", "obtido_em", "payload"]])
