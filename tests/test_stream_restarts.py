@@ -13,7 +13,9 @@ import tempfile
 import time
 
 import oracle
+import pytest
 from tripcast import schemas
+from tripcast.operators import lookup
 from tripcast.plans import queries
 from tripcast.plans.enrichment import TripInputs
 from tripcast.sources.tables import TripTables
@@ -44,6 +46,7 @@ def _run_twice(start):
     _stop_after_first_batch(first)
     second = start(available_now=True, processing_time=None)
     second.awaitTermination()
+    assert any(p["numInputRows"] > 0 for p in second.recentProgress), "the first run left no work"
 
 
 def test_trip_enrichment_stream_survives_a_restart(spark, small_dir):
@@ -84,20 +87,24 @@ def test_pending_requests_stream_emits_each_key_once_across_a_restart(spark, sma
     assert got == want
 
 
-def test_directions_log_stream_keeps_the_current_response_across_a_restart(spark, data_dir):
+@pytest.mark.parametrize("log_name, keys, layout, latest", [
+    ("directions_raw", schemas.DIRECTIONS_KEY, log_streams.DIRECTIONS_CURRENT, lookup.chosen_directions),
+    ("forecast_raw", schemas.POINT, log_streams.FORECAST_CURRENT, lookup.chosen_forecasts),
+])
+def test_log_streams_keep_the_current_response_across_a_restart(spark, data_dir, log_name, keys, layout, latest):
     folder = tempfile.mkdtemp(prefix="stream-restart-")
     tables = TripTables(spark, data_dir)
-    parts = _split(tables.directions_raw(), os.path.join(folder, "log"))
+    log_table = getattr(tables, log_name)()
+    parts = _split(log_table, os.path.join(folder, "log"))
     table, checkpoint = os.path.join(folder, "current"), os.path.join(folder, "ckpt")
 
     def start(available_now, processing_time):
-        log = read_stream(spark, parts, schemas.DIRECTIONS_RAW, max_files_per_trigger=1)
-        return log_streams.upsert_current_stream(log, schemas.DIRECTIONS_KEY, table, checkpoint,
+        log = read_stream(spark, parts, log_table.schema, max_files_per_trigger=1)
+        return log_streams.upsert_current_stream(log, keys, table, checkpoint,
                                                  available_now=available_now,
                                                  processing_time=processing_time)
 
     _run_twice(start)
-    got = oracle.spark_rows(log_streams.read_current(spark, table, schemas.DIRECTIONS_KEY,
-                                                     log_streams.DIRECTIONS_CURRENT))
-    want = oracle.spark_rows(queries.latest_directions(spark, data_dir))
+    got = oracle.spark_rows(log_streams.read_current(spark, table, keys, layout))
+    want = oracle.spark_rows(latest(log_table))
     assert got == want

@@ -13,12 +13,13 @@ skew splitting otherwise).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.functions import payloads
-from tripcast.operators.joins import broadcast_if_small, join_dictionary
 
 
 def slot_series(chosen: DataFrame) -> DataFrame:
@@ -98,26 +99,19 @@ def translation_dictionary(translations: DataFrame) -> DataFrame:
     return translations.select("descricao", "traducao")
 
 
-def translate(df: DataFrame, translations: DataFrame, description: str, out: str,
-              checked: bool = False) -> DataFrame:
-    """Add ``out``: the byte-equal dictionary translation, else the text itself.
-
-    ``checked`` says ``translations`` already carries its size-checked join
-    strategy, so it is joined as it is.
-    """
+def translate(df: DataFrame, translations: DataFrame, description: str, out: str) -> DataFrame:
+    """Add ``out``: the byte-equal dictionary translation, else the text itself."""
     dictionary = translation_dictionary(translations).select(
         F.col("descricao").alias(description), F.col("traducao").alias(f"_{out}"))
-    joined = (df.join(dictionary, description, "left") if checked
-              else join_dictionary(df, dictionary, description, "left"))
-    return (joined.withColumn(out, F.coalesce(F.col(f"_{out}"), F.col(description)))
+    return (df.join(dictionary, description, "left")
+            .withColumn(out, F.coalesce(F.col(f"_{out}"), F.col(description)))
             .drop(f"_{out}"))
 
 
 def translate_conditions(descriptions: DataFrame, translations: DataFrame) -> DataFrame:
     """Per distinct description: the Portuguese condition and whether it was translated."""
     dictionary = translation_dictionary(translations).withColumn("traduzida", F.lit(True))
-    joined = join_dictionary(descriptions.select("descricao").distinct(), dictionary,
-                             "descricao", "left")
+    joined = descriptions.select("descricao").distinct().join(dictionary, "descricao", "left")
     return joined.select(
         "descricao",
         F.coalesce("traducao", "descricao").alias("condicao"),
@@ -125,16 +119,12 @@ def translate_conditions(descriptions: DataFrame, translations: DataFrame) -> Da
     )
 
 
-def weather_columns(df: DataFrame, translations: DataFrame) -> DataFrame:
-    """Temperature and translated condition at both ends from the picked slots."""
-    with_desc = (df
-                 .withColumn("temperatura_origem", F.col("slot_origem.temperatura"))
-                 .withColumn("_desc_origem", F.col("slot_origem.descricao"))
-                 .withColumn("temperatura_destino", F.col("slot_destino.temperatura"))
-                 .withColumn("_desc_destino", F.col("slot_destino.descricao")))
-    dictionary = broadcast_if_small(translation_dictionary(translations))
-    translated = translate(with_desc, dictionary, "_desc_origem", "condicao_clima_origem",
-                           checked=True)
-    translated = translate(translated, dictionary, "_desc_destino", "condicao_clima_destino",
-                           checked=True)
-    return translated.drop("_desc_origem", "_desc_destino")
+def weather_columns(df: DataFrame, translations: DataFrame,
+                    ends: Sequence[str] = ("origem", "destino")) -> DataFrame:
+    """Temperature and translated condition at the given ends from the picked slots."""
+    for end in ends:
+        df = (df.withColumn(f"temperatura_{end}", F.col(f"slot_{end}.temperatura"))
+              .withColumn(f"_desc_{end}", F.col(f"slot_{end}.descricao")))
+    for end in ends:
+        df = translate(df, translations, f"_desc_{end}", f"condicao_clima_{end}")
+    return df.drop(*(f"_desc_{end}" for end in ends))

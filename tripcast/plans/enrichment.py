@@ -16,6 +16,7 @@ proportional to distinct requests and points.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -112,18 +113,21 @@ class TripPlan:
         groups = routes.routable_groups(self.endpoints) if routable_only else self.endpoints
         return weather.with_slot_arrays(groups, self.slot_series)
 
-    def matched(self, zone: str | None = None) -> DataFrame:
-        """Routable trip rows with both slot arrays and the picked slots."""
-        rows = self.trips.join(routes.as_trip_key(self.groups_with_slots()),
-                               schemas.TRIP_KEY, "inner")
+    def matched(self, zone: str | None = None, groups: DataFrame | None = None) -> DataFrame:
+        """Routable trip rows with both slot arrays and the picked slots.
+
+        ``groups`` replaces :meth:`groups_with_slots` when a job needs more columns per group.
+        """
+        groups = self.groups_with_slots() if groups is None else groups
+        rows = self.trips.join(routes.as_trip_key(groups), schemas.TRIP_KEY, "inner")
         return weather.pick_slots(rows, zone=zone)
 
     @cached_property
     def matched_rows(self) -> DataFrame:
         return self.matched()
 
-    def with_weather(self, rows: DataFrame) -> DataFrame:
-        return weather.weather_columns(rows, self.inputs.translations)
+    def with_weather(self, rows: DataFrame, ends: Sequence[str] = ("origem", "destino")) -> DataFrame:
+        return weather.weather_columns(rows, self.inputs.translations, ends)
 
     @cached_property
     def enriched(self) -> DataFrame:

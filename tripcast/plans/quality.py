@@ -235,18 +235,22 @@ def constraint_audit(pessoas: DataFrame, rotas: DataFrame) -> DataFrame:
 def place_name_variants(rotas: DataFrame) -> DataFrame:
     """Normal forms of place texts shared by two or more distinct texts.
 
-    The normal form is computed once per distinct text (a pandas UDF over an
-    already de-duplicated column), never per trip.
+    The normal form is computed once per distinct text (a pandas UDF over an already de-duplicated
+    column).  Trips are counted per pair of texts first, so a busy place is joined as few rows.
     """
-    ends = rotas.select("cod_rota", F.explode(F.array("origem_rota", "destino_rota")).alias("texto"))
-    ends = ends.where(F.col("texto").isNotNull())
-    texts = ends.select("texto").distinct().withColumn("forma", place_normal_form(F.col("texto")))
+    pairs = rotas.groupBy("origem_rota", "destino_rota").agg(F.count(F.lit(1)).alias("n"))
+    texts = (pairs.select(F.explode_outer(F.array("origem_rota", "destino_rota")).alias("texto"))
+             .where(F.col("texto").isNotNull()).distinct()
+             .withColumn("forma", place_normal_form(F.col("texto"))))
     variants = (texts.groupBy("forma")
                 .agg(F.array_sort(F.collect_list("texto")).alias("variantes"))
                 .where(F.size("variantes") >= 2))
-    shared = texts.join(variants.select("forma"), "forma", "left_semi")
-    counts = (ends.join(shared, "texto", "inner").select("cod_rota", "forma").distinct()
-              .groupBy("forma").agg(F.count(F.lit(1)).alias("viagens")))
+    for end in ("origem", "destino"):
+        form = texts.select(F.col("texto").alias(f"{end}_rota"), F.col("forma").alias(f"forma_{end}"))
+        pairs = pairs.join(form, f"{end}_rota", "left")
+    # A trip between two spellings of one place counts once.
+    forms = F.array_distinct(F.array("forma_origem", "forma_destino"))
+    counts = pairs.select(F.explode_outer(forms).alias("forma"), "n").groupBy("forma").agg(F.sum("n").alias("viagens"))
     return variants.join(counts, "forma", "inner").select("forma", "variantes", "viagens")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import schemas
-from tripcast.operators import lookup, routes, weather
+from tripcast.operators import routes, weather
 from tripcast.plans import daily, enrichment, quality, reports, warehouse
 from tripcast.plans.enrichment import TripInputs, TripPlan
 from tripcast.session import scratch_path
@@ -247,8 +247,7 @@ def approx_travellers_by_condition(spark: SparkSession, data_dir: str) -> DataFr
 
 def traveller_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traveller: trips planned, trips in the output and their mean measures."""
-    plan = plan_for(spark, data_dir)
-    return reports.traveller_profile(plan.inputs.pessoas, plan.inputs.rotas, plan.enriched)
+    return reports.traveller_profile(plan_for(spark, data_dir))
 
 
 def unroutable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,11 +350,6 @@ def translation_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pending_translations(plan_for(spark, data_dir))
 
 
-def latest_directions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current response per key in the whole directions log."""
-    return lookup.chosen_directions(tables(spark, data_dir).directions_raw())
-
-
 # ------------------------------------------------------------------- warehouse
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ or the Greenwald-Khanna quantile sketch is used with a stated error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast import schemas
@@ -149,15 +149,18 @@ def approx_travellers_by_condition(enriched: DataFrame) -> DataFrame:
         F.approx_count_distinct("cod_pessoa", APPROX_RSD).cast("double").alias("viajantes_estimados"))
 
 
-def traveller_profile(pessoas: DataFrame, rotas: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Per traveller with trips: trips planned, trips in the output, mean measures."""
-    planned = rotas.where(F.col("cod_pessoa").isNotNull()).groupBy("cod_pessoa").agg(
+def traveller_profile(plan: TripPlan) -> DataFrame:
+    """Per traveller with trips: trips planned, trips in the output, mean measures.
+
+    Every trip with a routable leg group reaches the output, so no forecast is read.
+    """
+    planned = plan.inputs.rotas.where(F.col("cod_pessoa").isNotNull()).groupBy("cod_pessoa").agg(
         F.count(F.lit(1)).alias("viagens"))
-    output = enriched.groupBy("cod_pessoa").agg(
+    output = trips_with_routes(plan).groupBy("cod_pessoa").agg(
         F.count_distinct("cod_rota").alias("viagens_com_rota"),
         F.avg("distancia_rota").alias("distancia_media"),
         F.avg("tempo_rota").alias("tempo_medio"))
-    people = pessoas.select("cod_pessoa").join(planned, "cod_pessoa", "inner")
+    people = plan.inputs.pessoas.select("cod_pessoa").join(planned, "cod_pessoa", "inner")
     return people.join(output, "cod_pessoa", "left").select(
         "cod_pessoa", "viagens",
         F.coalesce("viagens_com_rota", F.lit(0)).cast("bigint").alias("viagens_com_rota"),
@@ -175,49 +178,54 @@ def key_status(plan: TripPlan) -> DataFrame:
     return catalog.join(routable, schemas.DIRECTIONS_KEY, "left")
 
 
+def exclusion_reason() -> Column:
+    """Why a trip gives no output row; NULL when it gives one."""
+    return (F.when(F.col("modo").isNull(), F.lit("sem_pessoa"))
+            .when(F.col("estado").isNull(), F.lit("nao_buscada"))
+            .when(F.col("estado") == "erro", F.lit("falha"))
+            .when(F.col("estado") != "ok", F.col("estado"))
+            .when(F.col("com_distancia").isNull(), F.lit("sem_distancia")))
+
+
+def trips_with_modes(plan: TripPlan) -> DataFrame:
+    """Every trip with its request key; the mode is NULL without a known traveller."""
+    people = routes.people_modes(plan.inputs.pessoas).select("cod_pessoa", "modo")
+    return plan.inputs.rotas.join(people, "cod_pessoa", "left").select(
+        "cod_rota", "data_rota", *schemas.TRIP_KEY)
+
+
 def unroutable_trips(plan: TripPlan) -> DataFrame:
     """Every trip that gives no output row, with the first reason that excludes it."""
-    people = routes.people_modes(plan.inputs.pessoas).select("cod_pessoa", "modo")
-    trips = plan.inputs.rotas.select("cod_rota", "cod_pessoa", "origem_rota", "destino_rota") \
-        .join(people, "cod_pessoa", "left")
-    status = routes.as_trip_key(key_status(plan))
-    joined = trips.join(status, schemas.TRIP_KEY, "left")
-    motivo = (F.when(F.col("modo").isNull(), F.lit("sem_pessoa"))
-              .when(F.col("estado").isNull(), F.lit("nao_buscada"))
-              .when(F.col("estado") == "erro", F.lit("falha"))
-              .when(F.col("estado") != "ok", F.col("estado"))
-              .when(F.col("com_distancia").isNull(), F.lit("sem_distancia")))
-    return joined.select("cod_rota", motivo.alias("motivo")).where(F.col("motivo").isNotNull())
+    joined = trips_with_modes(plan).join(routes.as_trip_key(key_status(plan)), schemas.TRIP_KEY, "left")
+    return joined.select("cod_rota", exclusion_reason().alias("motivo")).where(F.col("motivo").isNotNull())
 
 
 def missing_forecast(plan: TripPlan) -> DataFrame:
-    """Per routable row and end without a temperature: why the weather is missing."""
+    """Per routable row and end without a temperature: why the weather is missing.
+
+    The state of both points joins the leg groups, so trips are joined once and give both ends.
+    """
     status = quality.forecast_status(plan.inputs.forecast_raw)
-    rows = plan.matched_rows
-    for end, lat, lng in (("origem", "origem_latitude", "origem_longitude"),
-                          ("destino", "destino_latitude", "destino_longitude")):
-        rows = rows.join(status.select(F.col("latitude").alias(lat), F.col("longitude").alias(lng),
-                                       F.col("estado").alias(f"estado_{end}")),
-                         [lat, lng], "left")
-
-    def reason(target, lat, lng, estado):
-        return (F.when(target.isNull(), F.lit("sem_horario"))
-                .when(F.col(lat).isNull() | F.col(lng).isNull(), F.lit("sem_ponto"))
-                .when(F.col(estado).isNull(), F.lit("sem_resposta"))
-                .when(F.col(estado) == "erro", F.lit("falha"))
-                .when(F.col(estado) != "ok", F.col(estado))
-                .otherwise(F.lit("sem_temperatura")))
-
-    keys = ["cod_rota", "distancia_rota", "tempo_rota"]
-    origin = rows.where(F.col("slot_origem.temperatura").isNull()).select(
-        *keys, F.lit("origem").alias("ponta"),
-        reason(F.col("data_rota"), "origem_latitude", "origem_longitude", "estado_origem")
-        .alias("motivo"))
-    destination = rows.where(F.col("slot_destino.temperatura").isNull()).select(
-        *keys, F.lit("destino").alias("ponta"),
-        reason(F.col("data_chegada"), "destino_latitude", "destino_longitude", "estado_destino")
-        .alias("motivo"))
-    return origin.unionByName(destination)
+    groups = plan.groups_with_slots()
+    for end in ("origem", "destino"):
+        point = [f"{end}_latitude", f"{end}_longitude"]
+        groups = groups.join(status.select(F.col("latitude").alias(point[0]), F.col("longitude").alias(point[1]),
+                                           F.col("estado").alias(f"estado_{end}")), point, "left")
+
+    def at_end(end: str, target: str) -> Column:
+        state = F.col(f"estado_{end}")
+        reason = (F.when(F.col(target).isNull(), F.lit("sem_horario"))
+                  .when(F.col(f"{end}_latitude").isNull() | F.col(f"{end}_longitude").isNull(), F.lit("sem_ponto"))
+                  .when(state.isNull(), F.lit("sem_resposta"))
+                  .when(state == "erro", F.lit("falha"))
+                  .when(state != "ok", state)
+                  .otherwise(F.lit("sem_temperatura")))
+        return F.struct(F.lit(end).alias("ponta"), reason.alias("motivo"),
+                        F.col(f"slot_{end}.temperatura").isNull().alias("falta"))
+
+    ends = F.array(at_end("origem", "data_rota"), at_end("destino", "data_chegada"))
+    rows = plan.matched(groups=groups).select("cod_rota", "distancia_rota", "tempo_rota", F.inline_outer(ends))
+    return rows.where("falta").drop("falta")
 
 
 # ------------------------------------------------------------------- matching
@@ -246,7 +254,7 @@ def with_end_weather(plan: TripPlan, end: str) -> DataFrame:
     """Temperature and translated condition at one end of each routable group."""
     cols = ["cod_rota", "distancia_rota", "tempo_rota", f"temperatura_{end}",
             f"condicao_clima_{end}"]
-    return plan.with_weather(plan.matched_rows).select(*cols)
+    return plan.with_weather(plan.matched_rows, [end]).select(*cols)
 
 
 def slot_time_gap(plan: TripPlan) -> DataFrame:
@@ -273,53 +281,59 @@ def forecast_coverage(plan: TripPlan) -> DataFrame:
 
 
 def forecast_refresh_due(plan: TripPlan) -> DataFrame:
-    """Points whose chosen forecast ends before the latest target that uses it."""
-    rows = plan.matched_rows
-    targets = (rows.select(F.col("origem_latitude").alias("latitude"),
-                           F.col("origem_longitude").alias("longitude"),
-                           F.col("data_rota").alias("alvo"))
-               .unionByName(rows.select(F.col("destino_latitude").alias("latitude"),
-                                        F.col("destino_longitude").alias("longitude"),
-                                        F.col("data_chegada").alias("alvo")))
+    """Points whose chosen forecast ends before the latest target that uses it.
+
+    Only the latest departure of each request key matters, so trips are reduced to it first.
+    """
+    latest = plan.trips.groupBy(*schemas.TRIP_KEY).agg(F.max("data_rota").alias("partida"))
+    used = latest.join(routes.as_trip_key(routes.routable_groups(plan.endpoints)), schemas.TRIP_KEY, "inner")
+
+    def at_end(end: str, target: Column) -> Column:
+        return F.struct(F.col(f"{end}_latitude").alias("latitude"), F.col(f"{end}_longitude").alias("longitude"),
+                        target.alias("alvo"))
+
+    arrival = payloads.plus_minutes(F.col("partida"), F.col("tempo_rota"))
+    targets = (used.select(F.inline_outer(F.array(at_end("origem", F.col("partida")), at_end("destino", arrival))))
                .where(F.col("alvo").isNotNull())
                .groupBy(*schemas.POINT).agg(F.max("alvo").alias("alvo_max")))
-    # The slot series is the one the matching already decoded, not a second parse.
     last_slot = plan.slot_series.select(
-        *schemas.POINT,
-        F.array_max(F.transform("slots", lambda s: s["slot_time"])).alias("slot_max"))
-    chosen = plan.forecast_lookup.select(*schemas.POINT, "obtido_em").join(
-        last_slot, schemas.POINT, "left")
-    joined = targets.join(chosen, schemas.POINT, "inner")
+        *schemas.POINT, F.array_max(F.transform("slots", lambda s: s["slot_time"])).alias("slot_max"))
+    chosen = plan.chosen_forecasts.select(*schemas.POINT, "obtido_em").join(last_slot, schemas.POINT, "left")
+    known = targets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    joined = known.join(chosen, schemas.POINT, "left")
     return joined.where(F.col("slot_max").isNull() | (F.col("alvo_max") > F.col("slot_max"))) \
         .select(*schemas.POINT, "alvo_max", "slot_max", "obtido_em")
 
 
 def run_summary(plan: TripPlan) -> DataFrame:
-    """One row accounting for every trip of the run and the ends without weather."""
-    excluded = unroutable_trips(plan).select(
-        F.lit("fora").alias("fonte"), "motivo", F.lit(None).cast("bigint").alias("cod_rota"))
-    rows = plan.matched_rows.select(
-        F.lit("saida").alias("fonte"), F.lit(None).cast("string").alias("motivo"), "cod_rota",
+    """One row accounting for every trip of the run and the ends without weather.
+
+    Trips are joined once, to the state of their key and its leg groups.  One group of each key is
+    marked, so marked rows and rows without a group count the trips.
+    """
+    first = F.row_number().over(Window.partitionBy(*schemas.DIRECTIONS_KEY).orderBy("distancia_rota", "tempo_rota")) == 1
+    groups = routes.routable_groups(plan.endpoints).select(
+        "*", first.alias("primeiro"), F.lit(True).alias("com_distancia"))
+    states = quality.route_catalog(plan.inputs.directions_raw).select(*schemas.DIRECTIONS_KEY, "estado")
+    keys = states.join(weather.with_slot_arrays(groups, plan.slot_series), schemas.DIRECTIONS_KEY, "left")
+    rows = weather.pick_slots(trips_with_modes(plan).join(routes.as_trip_key(keys), schemas.TRIP_KEY, "left"))
+    tied = payloads.slots_at_gap(F.col("slots_origem"), F.col("data_rota"), F.col("slot_origem.gap_us")) >= 2
+    facts = rows.select(
+        exclusion_reason().alias("motivo"), F.coalesce("primeiro", F.lit(True)).alias("viagem"),
         F.col("slot_origem.temperatura").isNull().alias("sem_origem"),
         F.col("slot_destino.temperatura").isNull().alias("sem_destino"),
-        (payloads.slots_at_gap(F.col("slots_origem"), F.col("data_rota"),
-                               F.col("slot_origem.gap_us")) >= 2).alias("empate"))
-    trips = plan.inputs.rotas.select(F.lit("rotas").alias("fonte"))
-    facts = trips.unionByName(excluded, allowMissingColumns=True) \
-        .unionByName(rows, allowMissingColumns=True)
-    fonte, motivo = F.col("fonte"), F.col("motivo")
-    route_reasons = ["nao_buscada", "falha", "invalido", "sem_rota", "sem_passos"]
+        F.coalesce(tied, F.lit(False)).alias("empate"))
+    motivo, output = F.col("motivo"), F.col("motivo").isNull()
     return facts.agg(
-        F.count_if(fonte == "rotas").alias("viagens"),
+        F.count_if("viagem").alias("viagens"),
         F.count_if(motivo == "sem_pessoa").alias("sem_pessoa"),
-        F.count_if(motivo.isin(*route_reasons)).alias("sem_rota"),
+        F.count_if(motivo.isin("nao_buscada", "falha", "invalido", "sem_rota", "sem_passos")).alias("sem_rota"),
         F.count_if(motivo == "sem_distancia").alias("sem_distancia"),
-        F.count_if(fonte == "saida").alias("linhas_saida"),
-        F.count_distinct(F.when(fonte == "saida", F.col("cod_rota"))).alias("viagens_saida"),
-        F.count_if((fonte == "saida") & F.col("sem_origem")).alias("clima_origem_nulo"),
-        F.count_if((fonte == "saida") & F.col("sem_destino")).alias("clima_destino_nulo"),
-        F.count_if((fonte == "saida") & F.coalesce(F.col("empate"), F.lit(False)))
-        .alias("empates_origem"),
+        F.count_if(output).alias("linhas_saida"),
+        F.count_if(output & F.col("viagem")).alias("viagens_saida"),
+        F.count_if(output & F.col("sem_origem")).alias("clima_origem_nulo"),
+        F.count_if(output & F.col("sem_destino")).alias("clima_destino_nulo"),
+        F.count_if(output & F.col("empate")).alias("empates_origem"),
     )
 
 
@@ -342,9 +356,8 @@ def pending_forecasts(plan: TripPlan) -> DataFrame:
 
 def chosen_descriptions(plan: TripPlan) -> DataFrame:
     """Distinct descriptions of the slots picked at either end of routable groups."""
-    rows = plan.matched_rows
-    return (rows.select(F.col("slot_origem.descricao").alias("descricao"))
-            .unionByName(rows.select(F.col("slot_destino.descricao").alias("descricao")))
+    both = F.array("slot_origem.descricao", "slot_destino.descricao")
+    return (plan.matched_rows.select(F.explode_outer(both).alias("descricao"))
             .where(F.col("descricao").isNotNull()).distinct())
 
 

@@ -1,17 +1,10 @@
 """The current response per key while a fetch log streams in.
 
-A streaming aggregation keeps, per key, the latest success seen so far: the
-greatest ``(obtido_em, id_resposta)`` among rows with ``erro`` NULL.  The
-maximum is order-free, so late rows (a response received earlier than one
-already seen) never replace the current one, and rows written twice change
-nothing.  There is no watermark: a key's state is one row and the number of
-keys is the number of distinct requests, which the state store keeps on disk.
-
-The keyed table is log-structured.  Each micro-batch writes the keys it
-changed, with their new current response, to ``batch_id=<n>``; a restarted
-batch overwrites its own folder, so no row is applied twice.  Reading the
-table takes, per key, the greatest response over all folders, which is the
-last one written for it.
+The keyed table is log-structured.  Each micro-batch is reduced on its own to one row
+per key, the latest success in it, and written to ``batch_id=<n>``; a restarted batch
+overwrites its own folder, so no row is applied twice.  Reading the table takes, per key,
+the greatest ``(obtido_em, id_resposta)`` over all folders.  That maximum does not depend
+on order, so late rows and rows written twice change nothing, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -27,24 +20,15 @@ from tripcast import schemas
 from tripcast.operators import lookup
 
 
-def current_response_updates(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Streaming aggregate: per key, the latest success seen so far."""
-    return lookup.latest_success(log, keys)
-
-
 def upsert_current_stream(log: DataFrame, keys: Sequence[str], table_path: str,
                           checkpoint_path: str, available_now: bool = False,
                           processing_time: str | None = None) -> StreamingQuery:
     """Start maintaining the keyed table of current responses at ``table_path``."""
-    updates = current_response_updates(log, keys)
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        (changed.write.mode("overwrite")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (lookup.latest_success(batch, keys).write.mode("overwrite")
          .parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
 
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(write_batch))
+    writer = log.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

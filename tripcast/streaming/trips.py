@@ -7,9 +7,10 @@ request key (routable leg groups with both slot arrays, or the keys already
 answered) and written to the shared checkpoint folder, so each micro-batch
 joins a small, already-decoded table instead of re-parsing the logs.
 
-Both jobs write through the file sink, whose commit log under the checkpoint
-makes output exactly once across restarts: a batch that was running when the
-job stopped is re-run from the same offsets and its files are committed once.
+Output is exactly once across restarts: a batch that was running when the job
+stopped is re-run from the same offsets.  The enrichment writes through the file
+sink, which commits the files of a batch once; pending keys go to one folder per
+batch, which a re-run overwrites.
 """
 
 from __future__ import annotations
@@ -74,21 +75,24 @@ def pending_request_stream(trips: DataFrame, pessoas: DataFrame, directions_raw:
                            processing_time: str | None = None) -> StreamingQuery:
     """Start emitting each request key that trips need and the log cannot answer.
 
-    Stream-static joins find the keys; streaming deduplication keeps one state
-    row per emitted key, so a key is emitted once however many trips, batches
-    or restarts carry it.  The state grows with distinct pending keys, not
-    with trips.
+    Each batch is reduced to its distinct keys, with partial aggregation before the shuffle, and
+    keys that earlier batches emitted are left out.  A key is thus emitted once however many
+    trips, batches or restarts carry it, and a busy key reaches no task as raw trips.
     """
-    keys = (routes.trips_with_people(trips, pessoas)
-            .select(F.col("origem_rota").alias("origem"),
-                    F.col("destino_rota").alias("destino"), "modo")
-            .where(F.col("origem").isNotNull() & F.col("destino").isNotNull()))
-    pending = (keys.join(answered_keys(directions_raw), schemas.DIRECTIONS_KEY, "left_anti")
-               .dropDuplicates(schemas.DIRECTIONS_KEY))
-    writer = (pending.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path))
-    writer = _trigger(writer, available_now, processing_time)
-    return writer.start(output_path)
+    answered = answered_keys(directions_raw)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keys = (routes.requested_keys(routes.trips_with_people(batch, pessoas))
+                .where(F.col("origem").isNotNull() & F.col("destino").isNotNull())
+                .join(answered, schemas.DIRECTIONS_KEY, "left_anti"))
+        if batch_id > 0:
+            layout = T.StructType([*PENDING_KEYS.fields, T.StructField("batch_id", T.LongType())])
+            emitted = batch.sparkSession.read.schema(layout).parquet(output_path).where(F.col("batch_id") < batch_id)
+            keys = keys.join(emitted, schemas.DIRECTIONS_KEY, "left_anti")
+        keys.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = trips.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    return _trigger(writer, available_now, processing_time).start()
 
 
 PENDING_KEYS = T.StructType([f for f in schemas.DIRECTIONS_RAW.fields
@@ -104,5 +108,5 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def read_output(spark: SparkSession, output_path: str, schema) -> DataFrame:
-    """Committed rows of a file-sink output folder, in the declared column order."""
-    return spark.read.schema(schema).parquet(output_path)
+    """Committed rows of a stream's output folder, in the declared column order."""
+    return spark.read.schema(schema).parquet(output_path).select(*schema.names)
