@@ -9,7 +9,8 @@ Texts are read in windows of 32 ids that overlap by half.  Each id is scored onc
 in the second half of a window, so it is predicted from at least 16 earlier ids where there are any.
 
 A word that was met before is often surer as a whole than in parts, so the probability of each word is a mixture
-of its frequency, its share in the text so far, and what the model gives to its ids.
+of its smoothed frequency, its share in the text so far, and what the model gives to its ids.  Words that the
+training texts lack are one event of the smoothed frequencies, as they are in the baseline.
 
 The baseline is the smoothed frequency of whole words.  For both, the counts of frequent words (their number
 is bounded, as each has a fixed share of all words) go to the tasks; those of the
@@ -250,7 +251,7 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
             parts = (1 - WHOLE - EARLIER) * spelled + EARLIER * np.insert(shares_so_far(found), found.starts[1:], 0)
             settled = met > 0
             settled[ends] = True
-            mixture = np.where(settled, np.log10(WHOLE * met / max(n_train, 1) + parts), 0)
+            mixture = np.where(settled, np.log10(WHOLE * (met + 1) / (n_train + kinds + 1) + parts), 0)
             scores = np.add.reduceat(mixture, found.starts[:-1] + np.arange(len(block)))
             base = np.concatenate([[0.0], np.cumsum(np.where(n > 0, np.log10((n + 1) / (n_train + kinds + 1)), 0))])
             sure = np.concatenate([[0], np.cumsum(n > 0)])
@@ -268,7 +269,7 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
     scored = stored(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     log_share = lambda n: F.log10((n + 1) / F.lit(float(n_train + kinds + 1)))
     n = F.coalesce("n", F.lit(0))
-    mixture = F.log10(WHOLE * n / max(n_train, 1) + F.col("parts"))
+    mixture = F.log10(WHOLE * (n + 1) / F.lit(float(n_train + kinds + 1)) + F.col("parts"))
     met = (scored.select("row", F.inline("rare")).join(counts.select("hash", "n"), "hash", "left")
            .groupBy("row").agg(F.count("n").alias("met"), F.sum(log_share(n)).alias("rare_base"), F.sum(mixture).alias("rare_score")))
     met_count = F.coalesce("met", F.lit(0))
