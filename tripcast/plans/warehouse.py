@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import schemas
+from tripcast.session import scratch_path
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -168,6 +169,11 @@ def merge_day(day: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def upsert_day(day: DataFrame, table: WarehouseTable) -> DataFrame:
-    """Merge the day into the table's current version and commit the result."""
-    return table.replace(merge_day(day, table.read()))
+    """Merge the day into the table's current version and commit the result.
 
+    The merge reads the day twice, so it is written once first.
+    """
+    path = scratch_path(table.spark, "day")
+    day.select(*schemas.OUTPUT_COLUMNS).write.parquet(path)
+    stored = table.spark.read.schema(schemas.DAILY_RESULT).parquet(path)
+    return table.replace(merge_day(stored, table.read()))
