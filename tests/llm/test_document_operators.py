@@ -41,6 +41,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in got} == group and len(got) == len(texts)
 
 
+def test_every_link_of_a_large_group_is_counted(spark, monkeypatch):
+    words = prose(7, 150).split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1:150 - i % 7]]) for i in range(0, 120, 3)] + [" ".join(words)] * 3
+    kinds = sorted(set(texts))
+    links = {t: sum(overlap(t, other) >= 0.87 for other in kinds if other != t) for t in kinds}
+    assert 0 < min(links.values()) < max(links.values())
+    for size in (near_duplicates.GROUP_BYTES, 20_000):
+        monkeypatch.setattr(near_duplicates, "GROUP_BYTES", size)
+        got = near_duplicates.group_near_duplicates(documents(spark, texts), threshold=0.87).collect()
+        assert {r.doc_id: r.n_links for r in got} == {i: links[t] for i, t in enumerate(texts)}
+
+
 def test_items_are_found_whole_but_not_by_their_words_alone(spark):
     items = [prose(50, 20), prose(51, 40), prose(52, 12)]
     shuffled = items[1].split()

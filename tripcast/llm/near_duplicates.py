@@ -8,12 +8,16 @@
    of equal values; a pair is dropped once it is below ``tolerance``.  The rest is
    verified on the whole sets.
 4. Classes joined by links form a group, named after its smallest document id.
+5. Within each group all texts are compared, which gives the number of links of each.
 
 A bucket of up to ``small`` texts gives all its pairs.  A larger one is not expanded: in each
 round its texts are compared with one of them, the leader, which then leaves the bucket.  Pairs
 already in one group need no comparison, so a bucket of copies is settled after few rounds.
 What is open after ``rounds`` rounds is compared pair by pair: no pair of a bucket that could
 join two groups is left out.
+
+The links of a group are counted in blocks of texts of limited size.  Every two blocks meet in a row of
+their own, so the work on a large group is spread over tasks, and only counts leave them, not pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ NGRAM = 5
 BANDS, ROWS = 32, 6
 VALUES = BANDS * ROWS
 STEP = 16
+#: Size of a block of texts of one group, where a text counts as its n-grams and ``TEXT_BYTES``.
+GROUP_BYTES, TEXT_BYTES = 1 << 20, 2048
 
 
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -164,13 +170,69 @@ def grouped(links: DataFrame) -> DataFrame:
             return groups
 
 
+def shared_ngrams(one: list[np.ndarray], two: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """How many n-grams each set of ``one`` shares with each set of ``two``."""
+    flat = [np.concatenate(sets) for sets in (one, two)]
+    common = np.intersect1d(*flat)
+    places = []
+    for sets, ngrams in zip((one, two), flat):
+        at = np.searchsorted(common, ngrams)
+        hit = at < len(common)
+        hit[hit] = common[at[hit]] == ngrams[hit]
+        at, owner = at[hit], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[hit]
+        order = np.argsort(at, kind="stable")
+        places.append((len(sets), at[order], owner[order]))
+    shared = np.zeros((len(one), len(two)), np.float32)
+    for first in range(0, len(common), width):
+        held = []
+        for n, at, owner in places:
+            part = slice(*np.searchsorted(at, [first, first + width]))
+            held.append(np.zeros((n, min(width, len(common) - first)), np.float32))
+            held[-1][owner[part], at[part] - first] = 1
+        shared += held[0] @ held[1].T
+    return shared
+
+
+def link_counts(groups: DataFrame, ngrams: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``n_links``, the number of texts of the same group whose similarity reaches the threshold."""
+    def run(batches):
+        for batch in batches:
+            ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for row in batch.column("blocks"):
+                held = [block.values for block in row.values]
+                names = [np.asarray(texts.field("id")) for texts in held]
+                sets = [[np.frombuffer(x.as_buffer(), np.uint32) for x in texts.field("ngrams")] for texts in held]
+                shared = shared_ngrams(sets[0], sets[-1])
+                one, two = (np.array([len(s) for s in part]) for part in (sets[0], sets[-1]))
+                linked = shared / (one[:, None] + two - shared) >= threshold
+                if len(held) == 1:
+                    np.fill_diagonal(linked, False)
+                ids += names
+                counts += [linked.sum(axis=1 - k) for k in range(len(held))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["id", "n"])
+
+    texts = groups.join(ngrams.select("id", "ngrams"), "id")
+    large = (texts.groupBy("group").agg(F.ceil(F.sum(F.octet_length("ngrams") + TEXT_BYTES) / GROUP_BYTES).cast("int").alias("parts"))
+             .where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    blocks_of = (texts.join(F.broadcast(large), "group", "left")
+                 .groupBy("group", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("block"))
+                 .agg(F.collect_list(F.struct("id", "ngrams")).alias("texts")))
+    met = blocks_of.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list("texts").alias("blocks"), F.count("*").alias("n"))
+    # A block without texts leaves the other one alone; only a block that meets itself is compared alone.
+    met = met.where("n = 2 or low = high").select("blocks")
+    return met.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+
+
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4,
                           small: int = 8, rounds: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``group_id``, ``n_links``.
 
     ``group_id`` is the smallest document id of the group; a document without copies is its own
-    group.  ``n_links`` counts the different texts that were compared with this one and found
-    similar; texts with equal n-gram sets share it.  Texts that are null, empty or white space
+    group.  ``n_links`` counts the different texts of the group that are similar to this one;
+    texts with equal n-gram sets count once and share it.  Texts that are null, empty or white space
     have no n-grams and are alone in their groups.  Rows without an id are left out, and
     repeated rows give one row.
     """
@@ -212,7 +274,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: fl
         links = stored(links.union(check(pairs)).distinct())
         groups = grouped(links)
 
-    degree = (links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("n_links")))
+    degree = link_counts(groups, ngrams, threshold)
     found = (members.join(groups, "id", "left").join(degree, "id", "left")
              .select("doc_id", F.coalesce("group", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     return (docs.select("doc_id").distinct().join(found.groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.max("n_links").alias("n_links")), "doc_id", "left")
