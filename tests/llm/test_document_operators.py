@@ -128,6 +128,16 @@ def test_word_counts_and_baseline_are_exact(spark):
     assert scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_the_model_learns_from_texts_outside_the_sample(spark):
+    from pyspark.sql import functions as F
+    rng, kinds = random.Random(2), prose(3, 90).split()
+    texts = [" ".join(kinds[(first + i) % 90] for i in range(300)) for first in rng.choices(range(90), k=60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2, "doc_id")
+    score = scoring.score_texts(docs, F.lit(True), sample_words=0).agg(F.sum("score")).first()[0]
+    # With weights and classes that have learnt nothing the sum is -37,531.
+    assert score > -37_450
+
+
 def test_slopes_of_the_attention_model_equal_differences():
     import numpy as np
     model = scoring.Attention()

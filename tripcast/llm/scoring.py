@@ -5,6 +5,10 @@ which gives the counts of all ids.  Ids that keep similar company form a class.
 model reads the classes of the ids so far and predicts the next one; the probability of an id is that
 of its class times its share in the class, taken from the counts.
 
+The company of ids is counted over all training texts.  The weights are first fitted on a sample, which gives a common
+start; then every task goes on from there through all windows of its own texts, and the mean of the tasks' weights,
+by their numbers of windows, is the model.
+
 Texts are read in windows of 32 ids that overlap by half.  Each id is scored once,
 in the second half of a window, so it is predicted from at least 16 earlier ids where there are any.
 
@@ -19,6 +23,7 @@ rest are joined.
 
 from __future__ import annotations
 
+import copy
 import os
 
 import numpy as np
@@ -101,6 +106,8 @@ class Attention:
         shape = {"classes": (CLASSES + 2, WIDTH), "places": (2 * HALF, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
                  "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
         self.weights = {n: (rng.normal(size=s) * (0.0 if n == "bias" else 0.2)).astype(np.float32) for n, s in shape.items()}
+        self.steps = 0
+        self.mean, self.square = ({n: np.zeros_like(x) for n, x in self.weights.items()} for _ in range(2))
         self.unseen = np.triu(np.full((2 * HALF, 2 * HALF), -1e9, np.float32), 1)[HALF:]
 
     def forward(self, read: np.ndarray):
@@ -138,28 +145,80 @@ class Attention:
         return {"classes": which.T @ dx.reshape(-1, WIDTH), "places": dx.sum(axis=0), "query": product(x[:, HALF:], dq),
                 "key": product(x, dk), "value": product(x, dv), "out": product(hidden, error), "bias": error.sum(axis=(0, 1))}
 
+    def step(self, read: np.ndarray, target: np.ndarray, rate: float):
+        """Move the weights against the slopes of some windows, scaled by those of earlier steps."""
+        self.steps += 1
+        for name, slope in self.slopes(read, target).items():
+            self.mean[name] += 0.1 * (slope - self.mean[name])
+            self.square[name] += 0.01 * (slope ** 2 - self.square[name])
+            self.weights[name] -= (rate * (self.mean[name] / (1 - 0.9 ** self.steps))
+                                   / (np.sqrt(self.square[name] / (1 - 0.99 ** self.steps)) + 1e-8))
+
     def train(self, read: np.ndarray, target: np.ndarray, steps: int = 1_500, batch: int = 128):
         rng = np.random.default_rng(4)
-        mean, square = ({n: np.zeros_like(x) for n, x in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1 if len(read) else 1):
             part = rng.integers(0, len(read), batch)
-            rate = 0.01 * (1 - step / (steps + 1))
-            for name, slope in self.slopes(read[part], target[part]).items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope ** 2 - square[name])
-                self.weights[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+            self.step(read[part], target[part], 0.01 * (1 - step / (steps + 1)))
+
+
+def count_company(training: DataFrame, definition: str, column: np.ndarray, wide: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id follows or precedes each frequent one in all texts: places (id * wide + column) and counts."""
+    def count(batches):
+        subwords = Subwords(definition)
+        for block in blocks(batches):
+            ids = np.insert(text_ids(subwords, words(block.column("text")))[0], 0, END)
+            places, n = np.unique(np.concatenate([ids[1:] * wide + column[ids[:-1]], ids[:-1] * wide + wide // 2 + column[ids[1:]]]),
+                                  return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(n, pa.int64())], ["place", "n"])
+
+    found = training.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    return found.column("place").to_numpy(), found.column("n").to_numpy()
 
 
-def id_classes(ids: np.ndarray, size: int, common: int = 256) -> np.ndarray:
-    """Classes of ids by the frequent ids before and after them (k-means); ids not met share the last but one, the end has the last."""
-    counts = np.bincount(ids, minlength=size)
+def train_on_all(model: Attention, training: DataFrame, definition: str, classes: np.ndarray,
+                 rate: float = 0.001, batch: int = 128) -> None:
+    """Take the model through every window of the texts, each task from the same weights, and keep the mean."""
+    def learn(batches):
+        subwords, own, seen = Subwords(definition), copy.deepcopy(model), 0
+        rng = np.random.default_rng(5)
+        for block in blocks(batches, limit=2 << 20):
+            ids, starts, _ = text_ids(subwords, words(block.column("text")))
+            of = classes[ids]
+            at, read = windows(of, starts)
+            target = np.where(at >= 0, of[at], -1)
+            order = rng.permutation(len(at))
+            for first in range(0, len(at), batch):
+                part = order[first:first + batch]
+                own.step(read[part], target[part], rate)
+            seen += len(at)
+        if seen:
+            flat = np.append(np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64), 1.0) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["place", "total"])
+
+    sums = training.select("text").mapInArrow(learn, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    if not sums.num_rows:
+        return
+    flat = sums.column("total").to_numpy()[np.argsort(sums.column("place").to_numpy())]
+    flat, at = flat[:-1] / flat[-1], 0
+    for name, old in model.weights.items():
+        model.weights[name] = flat[at:at + old.size].reshape(old.shape).astype(old.dtype)
+        at += old.size
+
+
+def id_classes(training: DataFrame, definition: str, counts: np.ndarray, common: int = 256) -> np.ndarray:
+    """Classes of ids by the frequent ids before and after them (k-means); rare ids share the last but one, the end has the last."""
+    size = len(counts)
     column = np.full(size, common)
     top = np.argsort(-counts, kind="stable")[:common]
     column[top] = np.arange(common)
     wide = 2 * (common + 1)
-    places = np.concatenate([ids[1:] * wide + column[ids[:-1]], ids[:-1] * wide + common + 1 + column[ids[1:]]])
     met = np.flatnonzero((counts > 3) & (np.arange(size) != END))
-    company = np.sqrt(np.bincount(places, minlength=size * wide).reshape(size, wide)[met]).astype(np.float32)
+    row = np.full(size, -1)
+    row[met] = np.arange(len(met))
+    places, n = count_company(training, definition, column, wide)
+    kept = row[places // wide] >= 0
+    company = np.zeros((len(met), wide), np.float32)
+    company[row[places[kept] // wide], places[kept] % wide] = np.sqrt(n[kept])
     company /= np.linalg.norm(company, axis=1, keepdims=True) + 1e-9
     weight = np.sqrt(counts[met])
     groups = CLASSES - 2
@@ -181,8 +240,8 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
     Returns ``doc_id``, ``learnt``, ``n_tokens`` (words and one end), ``n_known`` (tokens that occur in the
     training texts), ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.
 
-    Counts cover all training texts; the weights and classes are fitted on texts of about ``sample_words``
-    words, chosen by hash.  A null or empty text is the end alone.  Repeated rows are scored
+    Counts, classes and weights come from all training texts; the weights start from a fit on texts of about
+    ``sample_words`` words, chosen by hash.  A null or empty text is the end alone.  Repeated rows are scored
     and learnt from each time.  Without training texts all words are unknown.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -223,10 +282,11 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
     share = sample_words / max(n_train, 1)
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).select("text").toArrow()
     ids, starts, _ = text_ids(Subwords(definition), words(pc.fill_null(sample.column("text").combine_chunks(), "").cast(pa.large_string())))
-    classes = id_classes(ids, END + 1)
+    classes = id_classes(training, definition, id_counts)
     at, read = windows(classes[ids], starts)
     model = Attention()
     model.train(read, np.where(at >= 0, classes[ids][at] if len(ids) else -1, -1))
+    train_on_all(model, training, definition, classes)
     in_class = np.bincount(classes, id_counts + 1, CLASSES)
     id_share = np.log((id_counts + 1) / in_class[classes])
 
