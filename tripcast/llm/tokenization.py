@@ -1,11 +1,10 @@
 """Encode texts to token ids and decode them, with the work on shared passages done once.
 
-Texts are cut where a rolling hash of the last 32 bytes falls below a bound, so equal
-passages give equal chunks wherever they stand.  Each distinct chunk of a block is
-encoded once.  A cut may fall inside a word, where two encodings do not fit together:
-the text around each cut is therefore encoded anew, widened on both sides up to a
-space.  There all encodings agree, because the tokenizer drops white space and never
-joins words across it (checked when it is loaded), so the ids equal those of the whole text.
+A rolling hash of the last 32 bytes marks cuts where it falls below a bound, and texts are divided at the
+spaces on both sides of each cut, so equal passages give equal pieces wherever they stand.  Each distinct piece
+of a block of texts is put together once, from the ids of its words; each distinct word is encoded on its own.
+No word is divided, and the tokenizer drops white space and never joins words across it (checked when it is
+loaded), so the ids equal those of the whole text.
 
 Documents that begin alike are sent to the same tasks, so that copies meet; large
 groups of copies are split by adaptive execution.
