@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import (
-    chat, credentials, decontamination, licences, near_duplicates, neighbours, scoring, sharding,
-    tokenization, toxicity)
+    alignment, chat, credentials, decontamination, lexical_search, licences, near_duplicates, neighbours,
+    personal_data, scoring, sharding, tokenization, toxicity)
+from tripcast.llm.storage import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,11 +42,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def count_of(spans: str, kind: int | str) -> Column:
+    """How many spans of an array have this kind."""
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials of each document: counts by kind, a digest of the certain spans, and all spans."""
     found = credentials.find_credentials(table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(credentials.KINDS[:3])]
+    counts = [count_of("base", k).alias(f"n_{name}") for k, name in enumerate(credentials.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(credentials.listed("base"), 256).alias("base_sha256"),
                         credentials.listed("spans").alias("spans"))
 
@@ -92,3 +97,27 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = scoring.score_texts(table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts of the common kinds, a digest of their spans, and all spans."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    common = F.filter("found", lambda s: s.kind.isin(*personal_data.COMMON))
+    return found.select("doc_id", *(count_of("found", kind).alias(f"n_{kind}") for kind in personal_data.COMMON),
+                        F.sha2(listed(common), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a digest of the groups."""
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents"))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digested = aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
+    return alignment.count_links(stored(digested, "aligned"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    index = stored(lexical_search.index_documents(table(spark, data_dir, "documents")), "lexical-index")
+    return lexical_search.search(index, table(spark, data_dir, "benchmark")).select("item_id", "rank", "doc_id", "score")

@@ -58,22 +58,24 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
     """Slices with at most ``limit`` bytes of text, or one row; null texts become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
-        texts = pc.fill_null(batch.column(at), "").cast(pa.large_string())
-        batch = batch.set_column(at, column, texts)
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        # Only the slice at hand is converted: a batch can be many times larger.
+        sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
         first = 0
-        while first < len(texts):
+        while first < len(ends):
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
-            yield batch.slice(first, last - first)
+            part = batch.slice(first, last - first)
+            yield part.set_column(at, column, pc.fill_null(part.column(at), "").cast(pa.large_string()))
             first = last
 
 
-def blocks_with_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def blocks_with_texts(batches: Iterable[pa.RecordBatch],
+                      limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The blocks, each with its texts as they came, nulls included."""
     for batch in batches:
         at = 0
-        for block in blocks([batch]):
+        for block in blocks([batch], limit=limit):
             yield block, batch.column("text").slice(at, len(block))
             at += len(block)
 
