@@ -96,6 +96,21 @@ class Aligner:
         cut = np.maximum.accumulate(np.concatenate([[0], np.where(whole, np.arange(1, len(ids) + 1), 0)]))
         return (ends[cut] + total - total[cut])[1:]
 
+    def tokenize(self, which: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of tokens, ids and spans of characters.  B puts a space before each text itself, so it gets the rest."""
+        parts = []
+        # A few texts at a time: what the tokenizers return takes far more memory than the arrays.
+        for first in range(0, len(texts), 8):
+            some = texts[first:first + 8]
+            if which:
+                found = [(t["ids"], t["offsets"]) for t in self.b.encode([text[1:] for text in some], return_type="offset_mapping", num_threads=1)]
+            else:
+                found = [(t.ids, t.offsets) for t in self.a.encode_batch(some, add_special_tokens=False)]
+            sizes = [len(ids) for ids, _ in found]
+            parts.append((np.array(sizes), np.fromiter(chain.from_iterable(ids for ids, _ in found), np.int64, sum(sizes)),
+                          np.fromiter(chain.from_iterable(pair for _, spans in found for pair in spans), np.int64, 2 * sum(sizes)).reshape(-1, 2)))
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def align_words(self, words: pa.Array, apart: bool = False) -> Words:
         """Aligns words, each of which begins with a space.
 
@@ -108,16 +123,11 @@ class Aligner:
         whole = strings(data, np.append(begins, len(data)))
         texts = whole.to_pylist()
         chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        coded = self.a.encode_batch(texts, add_special_tokens=False)
-        # B puts a space before each text itself.
-        pieces = self.b.encode([text[1:] for text in texts], return_type="offset_mapping", num_threads=1)
-        sides = (([c.ids for c in coded], [c.offsets for c in coded], 0), ([p["ids"] for p in pieces], [p["offsets"] for p in pieces], 1))
         right, ids, ends = np.ones(len(texts), bool), [], []
-        for which, (of_texts, spans, shift) in enumerate(sides):
-            n = np.array([len(x) for x in of_texts])
+        for which, shift in enumerate((0, 1)):
+            n, flat, span = self.tokenize(which, texts)
             starts = np.concatenate([[0], np.cumsum(n)])
-            ids.append(np.fromiter(chain.from_iterable(of_texts), np.int64, starts[-1]))
-            span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * starts[-1]).reshape(-1, 2)
+            ids.append(flat)
             span = span + np.repeat(np.searchsorted(chars, begins), n)[:, None] + shift
             span[starts[:-1][n > 0], 0] -= shift
             right &= pc.equal(joined(self.tokens[which].take(pa.array(ids[which])), starts), whole.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
