@@ -31,6 +31,8 @@ SEPARATED[[i for i in range(128) if not chr(i).isalnum()]] = 32
 SEPARATED[65:91] += 32
 #: Query terms that are searched together.
 BLOCK_TERMS = 50_000
+#: Blocks of queries that one task takes through its parts of the index.
+TASK_BLOCKS = 8
 #: Intervals of one query that are split at a time.
 SPLIT = 16
 
@@ -209,6 +211,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     # Each block of queries meets each part of the index once.
     grouped = (weighted.groupBy(F.pmod(F.xxhash64("query"), F.lit(max(parts, 1))).alias("block"))
                .agg(F.array_sort(F.collect_list(F.struct("query", "term", "weight"))).alias("asked")))
+    # A task for each pair of partitions: few blocks in many partitions would give many tasks.
+    grouped = stored(grouped, "query-blocks").coalesce(-(-parts // TASK_BLOCKS) or 1)
 
     def run(batches):
         known: dict[int, tuple] = {}
