@@ -79,7 +79,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations and digests what can be read back from the result."""
-    held = chat.read_back(chat.format_conversations(turns))
+    held = chat.round_trip(turns)
     listed = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return held.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
                        F.char_length("loss_text").cast("long").alias("loss_chars"),
