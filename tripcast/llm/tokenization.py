@@ -29,6 +29,8 @@ WINDOW = 32
 MEAN_CHUNK = 1024
 #: Words whose ids a Python worker keeps from one block to the next.
 KEPT_WORDS = 300_000
+#: Texts are encoded in blocks of this size.
+ENCODED_BYTES = 2 << 20
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
@@ -126,7 +128,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     def run(batches):
         own = codec(definition)
-        for block, texts in blocks_with_texts(batches):
+        for block, texts in blocks_with_texts(batches, ENCODED_BYTES):
             ids = own.encode(block.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [*(texts if n == "text" else c for n, c in zip(block.schema.names, block.columns)),
