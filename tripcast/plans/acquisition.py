@@ -10,13 +10,35 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.session import scratch_path
+from tripcast.plans import reports
+from tripcast.plans.enrichment import TripInputs, TripPlan
+from tripcast.session import path_exists, scratch_path
+from tripcast.sources.tables import TripTables
+
+#: What the services are asked for besides the request key: Portuguese texts for Brazil, and metric units.
+DIRECTIONS_OPTIONS = {"language": "pt-BR", "region": "BR"}
+FORECAST_OPTIONS = {"units": "metric"}
+
+
+@dataclass(frozen=True)
+class Services:
+    """The caller's functions for what is missing, and the folder that keeps all responses from run to run.
+
+    ``directions(origem, destino, modo, language, region)`` and ``forecast(latitude, longitude, units)`` return
+    response bodies, ``translate(descricao)`` returns Portuguese.  A step without a function is left out.
+    """
+
+    folder: str
+    directions: Callable[..., str] | None = None
+    forecast: Callable[..., str] | None = None
+    translate: Callable[[str], str] | None = None
 
 
 def _append_answers(pending: DataFrame, ask: Callable[[dict], dict | None], layout: pa.Schema, schema: str,
@@ -38,17 +60,18 @@ def _append_answers(pending: DataFrame, ask: Callable[[dict], dict | None], layo
         share.mapInArrow(run, schema).write.mode("append").parquet(path)
 
 
-def fetch_responses(pending: DataFrame, call: Callable[..., str], log_path: str, tasks: int = 8, commits: int = 4) -> None:
+def fetch_responses(pending: DataFrame, call: Callable[..., str], log_path: str, tasks: int = 8, commits: int = 4,
+                    options: dict[str, str] | None = None) -> None:
     """Ask for each pending request key once and append the responses to the fetch log at ``log_path``.
 
     ``pending`` holds the distinct keys (``reports.pending_directions`` or ``pending_forecasts``).
-    ``call`` takes the key columns by name and returns the response body.  When it raises, the row gets the
+    ``call`` takes the key columns and ``options`` by name and returns the response body.  When it raises, the row gets the
     name of the exception as ``erro`` and no payload: messages may hold credentials and are
     not stored.  At most ``tasks`` calls run at a time.
     """
     def ask(key: dict) -> dict:
         try:
-            body, error = call(**key), None
+            body, error = call(**key, **(options or {})), None
         except Exception as problem:
             body, error = None, type(problem).__name__
         return key | {"id_resposta": uuid.uuid4().int >> 65, "obtido_em": datetime.now(timezone.utc),
@@ -75,3 +98,29 @@ def add_translations(pending: DataFrame, translate: Callable[[str], str], path:
 
     layout = pa.schema([("descricao", pa.string()), ("traducao", pa.string())])
     _append_answers(pending, ask, layout, "descricao string, traducao string", path, tasks, commits=1)
+
+
+def fetch_missing(tables: TripTables, services: Services) -> TripTables:
+    """Ask for what the trips need and the tables lack; returns the tables with all fetched responses.
+
+    Each step sees the answers of those before it: forecasts are asked for at the endpoints of routes that were just
+    fetched, translations for the descriptions that new forecasts bring.  Responses of earlier runs in the same
+    folder count as stored.  A failed call is logged, or stays pending for translations, and the run goes on.
+    """
+    def part(name: str) -> str:
+        return f"{services.folder.rstrip('/')}/{name}"
+
+    for name in ("directions_raw", "forecast_raw", "translations"):
+        if path_exists(tables.spark, part(name)):
+            tables = tables.reading(name, part(name))
+    plan = lambda: TripPlan(TripInputs.from_tables(tables))
+    if services.directions:
+        fetch_responses(reports.pending_directions(plan()), services.directions, part("directions_raw"), options=DIRECTIONS_OPTIONS)
+        tables = tables.reading("directions_raw", part("directions_raw"))
+    if services.forecast:
+        fetch_responses(reports.pending_forecasts(plan()), services.forecast, part("forecast_raw"), options=FORECAST_OPTIONS)
+        tables = tables.reading("forecast_raw", part("forecast_raw"))
+    if services.translate:
+        add_translations(reports.pending_translations(plan()), services.translate, part("translations"))
+        tables = tables.reading("translations", part("translations"))
+    return tables

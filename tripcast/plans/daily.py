@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.plans import enrichment, quality, reports, warehouse
+from tripcast.plans.acquisition import Services, fetch_missing
 from tripcast.plans.enrichment import TripInputs, TripPlan
 from tripcast.sources.tables import TripTables
 
 
-def run_daily(tables: TripTables, path: str, mode: str = "errorifexists", ordered: bool = False) -> DataFrame:
+def run_daily(tables: TripTables, path: str, mode: str = "overwrite", ordered: bool = False,
+              services: Services | None = None) -> DataFrame:
     """Write all tables of a run under ``path`` and return ``tabela`` and ``linhas`` of each.
 
     ``resultado`` is the daily result as CSV, in traveller and trip order.  The others are Parquet:
@@ -18,19 +20,24 @@ def run_daily(tables: TripTables, path: str, mode: str = "errorifexists", ordere
     without output, with the reason), ``textos_ilegiveis`` (route texts that could not be
     read) and ``resumo`` (the run summary).
 
-    ``mode`` is that of Spark's writers: a job that is rerun passes ``overwrite``, and each table then
-    holds the rows of the last run only.
+    With ``services`` the run first fetches missing routes, then forecasts, then translations, and every table uses
+    them.  Each table replaces that of an earlier run on the same path, unless ``mode``, one of Spark's
+    save modes, says otherwise.
     """
+    if services:
+        tables = fetch_missing(tables, services)
     plan = TripPlan(TripInputs.from_tables(tables))
+    spark = tables.spark
     warehouse.write_daily_csv(plan.enriched, f"{path}/resultado", ordered=True, mode=mode)
-    by_trip = {"transito": plan.route_summary, "clima": enrichment.trip_weather(plan)}
+    result = warehouse.read_daily_csv(spark, f"{path}/resultado")
+    # The result holds the weather already: it is not matched again.
+    by_trip = {"transito": plan.route_summary, "clima": result.select(*enrichment.WEATHER_COLUMNS)}
     side = {name: rows.orderBy("cod_rota") if ordered else rows for name, rows in by_trip.items()} | {
         "excluidas": reports.unroutable_trips(plan),
         "textos_ilegiveis": quality.unparsed_route_texts(tables.directions_raw()),
         "resumo": reports.run_summary(plan),
     }
-    spark = plan.enriched.sparkSession
-    written = {"resultado": warehouse.read_daily_csv(spark, f"{path}/resultado")}
+    written = {"resultado": result}
     for name, rows in side.items():
         rows.write.mode(mode).parquet(f"{path}/{name}")
         written[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}")

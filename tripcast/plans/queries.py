@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.operators import routes, weather
-from tripcast.plans import daily, enrichment, quality, reports, warehouse
+from tripcast.plans import changes, daily, enrichment, outlook, quality, reports, schedule, warehouse
 from tripcast.plans.enrichment import TripInputs, TripPlan
 from tripcast.session import scratch_path
 from tripcast.sources.tables import TripTables
@@ -24,6 +24,7 @@ from tripcast.streaming.sources import read_stream, run_folders
 
 DEFAULT_ZONE = "America/Sao_Paulo"
 DEFAULT_TOLERANCE_S = 5400
+SECOND_RUN = "2024-03-05 03:00:00 UTC"
 
 
 def tables(spark: SparkSession, data_dir: str) -> TripTables:
@@ -292,6 +293,33 @@ def travel_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.travel_minutes_quantiles(plan_for(spark, data_dir))
 
 
+# ------------------------------------------------------------------- schedules and changes
+
+def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that another trip of the same traveller makes impossible."""
+    return schedule.schedule_conflicts(plan_for(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips on the road and departures per clock hour and travel mode."""
+    return schedule.trips_under_way(plan_for(spark, data_dir))
+
+
+def route_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather at both ends of each used route for every departure that the forecasts cover."""
+    return outlook.route_outlook(plan_for(spark, data_dir))
+
+
+def result_changes(spark: SparkSession, data_dir: str, corte: str = SECOND_RUN) -> DataFrame:
+    """Trips whose result differs from the one that the responses received before ``corte`` gave."""
+    return changes.result_changes(TripInputs.from_tables(tables(spark, data_dir)), F.lit(corte).cast("timestamp"))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forecasts change from one fetch to the next, per days of lead time."""
+    return changes.forecast_revisions(tables(spark, data_dir).forecast_raw())
+
+
 # ------------------------------------------------------------------- audits
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +385,13 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily(tables(spark, data_dir), scratch_path(spark, "daily-run"))
 
 
+def daily_export_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily result by departure date into a fresh folder: rows per date, as read back."""
+    path = scratch_path(spark, "daily-export")
+    warehouse.export_days(trip_enrichment(spark, data_dir), tables(spark, data_dir).rotas(), path)
+    return warehouse.read_days(spark, path).groupBy("dia").agg(F.count("*").alias("linhas"))
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily result as CSV, then load it into a fresh typed warehouse table."""
     csv_path = scratch_path(spark, "daily-csv")

@@ -28,9 +28,11 @@ uncommitted folder that readers ignore and the next run skips over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast import schemas
-from tripcast.session import scratch_path
+from tripcast.session import path_exists, scratch_path, written
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -94,6 +96,33 @@ def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DAILY_RESULT).options(**CSV_READ_OPTIONS).csv(path)
 
 
+#: The daily result with its departure date, by which the files are kept apart.
+RESULT_BY_DAY = T.StructType([*schemas.DAILY_RESULT.fields, T.StructField("dia", T.DateType())])
+
+
+def export_days(result: DataFrame, rotas: DataFrame, path: str) -> None:
+    """Write a run's result partitioned by departure date, replacing exactly the days of its trips.
+
+    The days of a run are the departure dates of ``rotas``; trips without departure form a day of their own.  Files of
+    other days are not touched.  A day that has trips but no result loses its rows: its files are replaced by an
+    empty one.  Running again after a stop gives the same state.
+    """
+    spark = result.sparkSession
+    rows = written(result.select(*schemas.OUTPUT_COLUMNS, F.to_date("data_partida").alias("dia")), "export")
+    (rows.hint("rebalance", F.col("dia")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dia").parquet(path))
+    days, filled = (df.select(F.coalesce(F.to_date(day).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")).alias("dia")).distinct()
+                    for df, day in ((rotas, "data_rota"), (rows, "data_partida")))
+    for row in days.join(filled, "dia", "left_anti").collect():
+        if path_exists(spark, f"{path}/dia={row.dia}"):
+            spark.createDataFrame([], schemas.DAILY_RESULT).write.mode("overwrite").parquet(f"{path}/dia={row.dia}")
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The exported rows with their ``dia``; a filter on it reads only the files of those days."""
+    return spark.read.schema(RESULT_BY_DAY).parquet(path)
+
+
 class WarehouseTable:
     """A table at ``root`` whose contents are replaced atomically, version by version."""
 

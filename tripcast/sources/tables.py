@@ -104,6 +104,11 @@ class TripTables:
         self.folder = folder
         self.extra = {k: list(v) for k, v in (extra_log_paths or {}).items()}
 
+    def reading(self, name: str, path: str) -> "TripTables":
+        """The same tables, with the rows at ``path`` read as part of the table ``name``."""
+        known = self.extra.get(name, [])
+        return self if path in known else TripTables(self.spark, self.folder, self.extra | {name: [*known, path]})
+
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
