@@ -27,6 +27,8 @@ BUCKETS = 1 << 20
 PART = 5
 FEATURES = 20_000
 FOLDS = 3
+#: How many occurrences of a part count in one document.
+MOST = 3
 
 
 def word_parts(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,10 +48,18 @@ def word_parts(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owner[inside], (mixed(value[inside]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def document_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (document, part) pairs of some texts with their counts."""
+def document_parts(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (document, part) pairs of some texts with their counts.
+
+    With ``kept``, a sorted list of parts, other parts are left out and a part is named by its place in the list.
+    """
     found = words(texts)
     owner, part = word_parts(found.vocabulary)
+    if kept is not None:
+        at = np.searchsorted(kept, part)
+        hit = at < len(kept)
+        hit[hit] = kept[at[hit]] == part[hit]
+        owner, part = owner[hit], at[hit]
     order = np.searchsorted(owner, np.arange(len(found.vocabulary) + 1))
     sizes = np.diff(order)[found.codes]
     document = np.repeat(np.repeat(np.arange(len(texts)), np.diff(found.starts)), sizes)
@@ -105,9 +115,9 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def train_chain(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray,
-                width: int) -> list[np.ndarray]:
-    """One model per column of ``targets``; each later one also sees the earlier probabilities."""
-    n, fold = len(targets), np.arange(len(targets)) % FOLDS
+                width: int, fold: np.ndarray) -> list[np.ndarray]:
+    """One model per column of ``targets``; each later one also sees the earlier probabilities of unseen folds."""
+    n = len(targets)
     earlier, models = np.zeros((n, 0)), []
     for target in targets.T:
         models.append(fit(rows, columns, values, earlier, target, width))
@@ -140,12 +150,9 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
 
     def encode(batches):
         for block in blocks(batches):
-            document, part, count = document_parts(block.column("text"))
-            at = np.searchsorted(parts, part)
-            hit = at < len(parts)
-            hit[hit] = parts[at[hit]] == part[hit]
-            cuts = np.searchsorted(document[hit], np.arange(len(block) + 1))
-            pairs = np.column_stack([at[hit], np.minimum(count[hit], 3)]).astype(np.int32)
+            document, part, count = document_parts(block.column("text"), parts)
+            cuts = np.searchsorted(document, np.arange(len(block) + 1))
+            pairs = np.column_stack([part, np.minimum(count, MOST)]).astype(np.int32)
             yield pa.RecordBatch.from_pandas(pd.DataFrame(
                 {"found": [pairs[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]}
                 | {c: np.asarray(block.column(c)) for c in categories}), preserve_index=False)
@@ -155,7 +162,9 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
     pairs = [np.frombuffer(x, np.int32).reshape(-1, 2) for x in rows["found"]]
     flat = np.concatenate([*pairs, np.zeros((0, 2), np.int32)])
     owner = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
-    models = train_chain(owner, flat[:, 0], flat[:, 1], rows[list(categories)].to_numpy(float), len(parts))
+    # Copies share a fold, so no model predicts a text that it has learned from.
+    fold = pd.factorize(rows["found"])[0] % FOLDS
+    models = train_chain(owner, flat[:, 0], flat[:, 1], rows[list(categories)].to_numpy(float), len(parts), fold)
     weights = np.column_stack([m[:len(parts)] for m in models]).astype(np.float32)
     ends = [m[len(parts):] for m in models]
     names = [f"p_{c}" for c in categories]
@@ -163,15 +172,11 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
 
     def predict(batches):
         for block, texts in blocks_with_texts(batches):
-            found = words(block.column("text"))
-            owner, part = word_parts(found.vocabulary)
-            at = np.minimum(np.searchsorted(parts, part), max(len(parts) - 1, 0))
-            hit = parts[at] == part if len(parts) else np.zeros(len(part), bool)
+            document, part, count = document_parts(block.column("text"), parts)
             probabilities = np.zeros((len(block), 0))
             for k, end in enumerate(ends):
-                by_word = np.bincount(owner[hit], weights[at[hit], k], len(found.vocabulary))
-                sums = np.concatenate([[0.0], np.cumsum(by_word[found.codes])])
-                margin = np.diff(sums[found.starts]) + probabilities @ end[:-1] + end[-1]
+                sums = np.bincount(document, weights[part, k] * np.minimum(count, MOST), len(block))
+                margin = sums + probabilities @ end[:-1] + end[-1]
                 probabilities = np.column_stack([probabilities, sigmoid(margin)])
             columns = [texts if n == "text" else c for n, c in zip(block.schema.names, block.columns)]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(p) for p in probabilities.T)],
