@@ -8,7 +8,7 @@ the block's lowest threshold are scored exactly.  An item is retrieved when it r
 ``threshold`` of the score that its own text gets.
 
 A retrieved item counts only if its question and its answer are both there: of the
-word triples of each part, at least ``overlap`` occur in the stretch.  The answer is the
+word triples of each part (or the whole part, if it has fewer words), at least ``overlap`` occur in the stretch.  The answer is the
 last sentence of an item if both parts have five words or more, otherwise the last third
 of its words.
 
@@ -31,13 +31,24 @@ from tripcast.llm.text_blocks import LETTERS, Words, blocks, words
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 5
+#: Up to this many words an item must also occur as a whole.
+SHORT = 6
 
 
-def triples(codes: np.ndarray) -> set[tuple[int, ...]]:
-    size = min(3, len(codes))
+def runs(codes: np.ndarray, size: int) -> set[tuple[int, ...]]:
     return {tuple(codes[i:i + size].tolist()) for i in range(len(codes) - size + 1)} if size else set()
 
 
+def triples(codes: np.ndarray) -> set[tuple[int, ...]]:
+    """The word triples of a part; a shorter part is one run."""
+    return runs(codes, min(3, len(codes)))
+
+
+def share_there(part: set[tuple[int, ...]], there: list[set]) -> float:
+    """The share of a part's runs that a stretch holds, given its runs of each length."""
+    return len(part & there[len(next(iter(part)))]) / len(part) if part else 1.0
+
+
 class ItemIndex:
     """BM25 postings of some items, with the largest weight of each word in each block."""
 
@@ -65,7 +76,9 @@ class ItemIndex:
             codes = found.codes[found.starts[k]:found.starts[k + 1]]
             last = len(re.split(r"(?<=[.!?])\s+", text.strip())[-1].split())
             answer = last if 5 <= last < len(codes) - 5 else -(-len(codes) // 3)
-            self.parts.append((triples(codes[:len(codes) - answer]), triples(codes[len(codes) - answer:])))
+            # The parts of a short item are single words or pairs, which mean little unless they stand together.
+            together = triples(codes) if len(codes) <= SHORT else set()
+            self.parts.append((triples(codes[:len(codes) - answer]), triples(codes[len(codes) - answer:]), together))
 
     def search(self, found: Words, overlap: float):
         """(document, item, score, question overlap, answer overlap) of each stretch that holds an item."""
@@ -93,10 +106,10 @@ class ItemIndex:
         at = at[(self.item[at] >= first) & (self.item[at] < last)]
         scores = np.bincount(self.item[at] - first, self.weight[at], last - first)
         reached = np.flatnonzero((scores >= self.needed[first:last] - 1e-9) & (self.lengths[first:last] > 0))
-        there = triples(stretch) if len(reached) else set()
+        there = [runs(stretch, size) for size in range(4)] if len(reached) else []
         for k in reached:
-            question, answer = (len(p & there) / len(p) if p else 1.0 for p in self.parts[first + k])
-            if question >= overlap and answer >= overlap:
+            question, answer, together = (share_there(part, there) for part in self.parts[first + k])
+            if min(question, answer, together) >= overlap:
                 yield self.ids[first + k], float(scores[k]), question, answer
 
 
