@@ -13,8 +13,8 @@
 A bucket of up to ``small`` texts gives all its pairs.  A larger one is not expanded: in each
 round its texts are compared with one of them, the leader, which then leaves the bucket.  Pairs
 already in one group need no comparison, so a bucket of copies is settled after few rounds.
-What is open after ``rounds`` rounds is compared pair by pair: no pair of a bucket that could
-join two groups is left out.
+What is open after ``rounds`` rounds are texts that share much, such as a common passage, without being near copies.
+They are compared on their whole sets, in blocks, and each block gives only the groups that its links form.
 
 The links of a group are counted in blocks of texts of limited size.  Every two blocks meet in a row of
 their own, so the work on a large group is spread over tasks, and only counts leave them, not pairs.
@@ -22,6 +22,7 @@ their own, so the work on a large group is spread over tasks, and only counts le
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -193,37 +194,64 @@ def shared_ngrams(one: list[np.ndarray], two: list[np.ndarray], width: int = 204
     return shared
 
 
-def link_counts(groups: DataFrame, ngrams: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and ``n_links``, the number of texts of the same group whose similarity reaches the threshold."""
+def linked_in_blocks(groups: DataFrame, ngrams: DataFrame, threshold: float, found: Callable[[list[np.ndarray], np.ndarray], tuple],
+                     schema: str) -> DataFrame:
+    """Compares all texts of each group, block by block.
+
+    ``found`` gets the ids of one or two blocks and which texts of the first are linked to which of the last; it
+    returns two columns.
+    """
     def run(batches):
         for batch in batches:
-            ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for row in batch.column("blocks"):
                 held = [block.values for block in row.values]
-                names = [np.asarray(texts.field("id")) for texts in held]
                 sets = [[np.frombuffer(x.as_buffer(), np.uint32) for x in texts.field("ngrams")] for texts in held]
                 shared = shared_ngrams(sets[0], sets[-1])
                 one, two = (np.array([len(s) for s in part]) for part in (sets[0], sets[-1]))
                 linked = shared / (one[:, None] + two - shared) >= threshold
                 if len(held) == 1:
                     np.fill_diagonal(linked, False)
-                ids += names
-                counts += [linked.sum(axis=1 - k) for k in range(len(held))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["id", "n"])
+                columns = found([np.asarray(texts.field("id")) for texts in held], linked)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [c.split()[0] for c in schema.split(", ")])
 
     texts = groups.join(ngrams.select("id", "ngrams"), "id")
     large = (texts.groupBy("group").agg(F.ceil(F.sum(F.octet_length("ngrams") + TEXT_BYTES) / GROUP_BYTES).cast("int").alias("parts"))
              .where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
-    blocks_of = (texts.join(F.broadcast(large), "group", "left")
+    blocks_of = (texts.join(large, "group", "left")
                  .groupBy("group", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("block"))
                  .agg(F.collect_list(F.struct("id", "ngrams")).alias("texts")))
     met = blocks_of.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
         F.collect_list("texts").alias("blocks"), F.count("*").alias("n"))
     # A block without texts leaves the other one alone; only a block that meets itself is compared alone.
-    met = met.where("n = 2 or low = high").select("blocks")
-    return met.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+    return met.where("n = 2 or low = high").select("blocks").mapInArrow(run, schema)
+
+
+def link_counts(groups: DataFrame, ngrams: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``n_links``, the number of texts of the same group whose similarity reaches the threshold."""
+    def count(names: list[np.ndarray], linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(names), np.concatenate([linked.sum(axis=1 - k) for k in range(len(names))])
+
+    found = linked_in_blocks(groups, ngrams, threshold, count, "id long, n long")
+    return found.groupBy("id").agg(F.sum("n").alias("n_links"))
+
+
+def links_of_open_texts(entries: DataFrame, ngrams: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect what is similar among texts that share buckets, at most one a text and block."""
+    def connect(names: list[np.ndarray], linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        none = np.iinfo(np.int64).max
+        labels, before = [names[0].copy(), names[-1].copy()], None
+        while before is None or any((a != b).any() for a, b in zip(labels, before)):
+            before = [side.copy() for side in labels]
+            labels[0] = np.minimum(labels[0], np.where(linked, labels[1], none).min(axis=1))
+            labels[1] = np.minimum(labels[1], np.where(linked.T, labels[0], none).min(axis=1))
+        both, first = np.concatenate([names[0], names[-1]]), np.concatenate(labels)
+        return first[first < both], both[first < both]
+
+    first = entries.groupBy("bucket").agg(F.min("id").alias("a"))
+    together = grouped(entries.join(first, "bucket").where("a < id").select("a", F.col("id").alias("b")))
+    return linked_in_blocks(together, ngrams, threshold, connect, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4,
@@ -250,12 +278,10 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: fl
     def pairs_within(rows: DataFrame) -> DataFrame:
         one, two = rows.alias("one"), rows.alias("two")
         crossing = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") < F.col("two.id"))
-        if "group" in rows.columns:
-            crossing &= F.col("one.group") != F.col("two.group")
         return one.join(two, crossing).select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
 
     check = lambda pairs: verified(pairs, ngrams, threshold, tolerance)
-    links = stored(check(pairs_within(entries.where(F.col("size") <= small))))
+    links = stored(check(pairs_within(entries.where(F.col("size") <= small))).select("a", "b"))
     open_entries = entries.where(F.col("size") > small).select("bucket", "id")
     groups = grouped(links)
     for turn in range(rounds + 1):
@@ -266,12 +292,12 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: fl
         if unsettled.isEmpty():
             break
         if turn == rounds:
-            pairs = pairs_within(unsettled.select("bucket", "id", "group"))
+            found = links_of_open_texts(unsettled.select("bucket", "id"), ngrams, threshold)
         else:
-            pairs = (unsettled.where("group <> leader.group")
-                     .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+            found = check(unsettled.where("group <> leader.group")
+                          .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
             open_entries = unsettled.where("id <> leader.id").select("bucket", "id")
-        links = stored(links.union(check(pairs)).distinct())
+        links = stored(links.union(found.select("a", "b")).distinct())
         groups = grouped(links)
 
     degree = link_counts(groups, ngrams, threshold)
