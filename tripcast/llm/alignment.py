@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -33,9 +34,11 @@ from tripcast.llm.text_blocks import blocks, raw, raw_bytes, strings
 from tripcast.llm.tokenization import joined
 
 #: Texts are aligned in blocks of this size: a token takes many times the space of its characters.
-ALIGNED_BYTES = 2 << 20
+ALIGNED_BYTES = 1 << 20
 #: How many words are encoded as one text.
 RUN = 1_000
+#: Size of the aligned words that a Python worker keeps from one block to the next.
+KEPT_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
@@ -47,6 +50,10 @@ class Words(NamedTuple):
     n_b: np.ndarray
     right: np.ndarray
 
+    @classmethod
+    def merged(cls, parts: list[Words]) -> Words:
+        return cls(*(pa.concat_arrays(column) if isinstance(column[0], pa.Array) else np.concatenate(column) for column in zip(*parts)))
+
 
 def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary: itself if printable, else from 256 on."""
@@ -86,6 +93,10 @@ class Aligner:
         self.lengths = [pc.binary_length(tokens).to_numpy() for tokens in self.tokens]
         self.names = [pa.array(map(str, range(len(tokens))), pa.large_string()) for tokens in (a, b)]
         self.pairs = possible_links(a, b)
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.known = pa.array([], pa.large_string()), None
 
     def token_ends(self, which: int, ids: np.ndarray, spans: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """The byte after each token: from its characters, or from its bytes where a character is divided."""
@@ -151,8 +162,23 @@ class Aligner:
                            *np.zeros((2, wrong), np.int64), np.zeros(wrong, bool))
                      if apart else self.align_words(words.filter(pa.array(~right)), apart=True))
         order = np.argsort(np.concatenate([np.flatnonzero(right), np.flatnonzero(~right)]))
-        return Words(*(pa.concat_arrays(column).take(pa.array(order)) if isinstance(column[0], pa.Array) else np.concatenate(column)[order]
-                       for column in zip(*parts)))
+        found = Words.merged(parts)
+        return Words(found.groups.take(pa.array(order)), found.links.take(pa.array(order)), *(values[order] for values in found[2:]))
+
+    def remembered(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand among the known ones, after aligning those that are new."""
+        if self.known and self.words.nbytes + self.known.groups.nbytes + self.known.links.nbytes > KEPT_BYTES:
+            self.forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = at.is_null()
+        places = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        if at.null_count:
+            places[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(at.null_count)
+            fresh = words.filter(new)
+            aligned = self.align_words(fresh)
+            self.words = pa.concat_arrays([self.words, fresh])
+            self.known = Words.merged([self.known, aligned]) if self.known else aligned
+        return places
 
     def align_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
         """Numbers of A and B tokens, groups and links (places in ``pairs``, 32 bits each) of each text."""
@@ -162,7 +188,8 @@ class Aligner:
             return *np.zeros((2, len(texts)), np.int64), pa.array([""] * len(texts), pa.large_string()), pa.array([b""] * len(texts), pa.large_binary())
         starts = word_starts(data, offsets)
         coded = strings(data, starts).dictionary_encode()
-        found, codes = self.align_words(coded.dictionary), coded.indices.to_numpy()
+        codes = self.remembered(coded.dictionary)[coded.indices.to_numpy()]
+        found = self.known
         first = np.searchsorted(starts, offsets)
         n_a, n_b, wrong = (np.diff(np.concatenate([[0], np.cumsum(values[codes])])[first]) for values in (found.n_a, found.n_b, ~found.right))
         good = filled & (wrong == 0)
@@ -235,7 +262,7 @@ def count_links(aligned: DataFrame, byte_tokenizer: str | None = None, piece_mod
     """
     def count(batches):
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             n = np.bincount(link_numbers(batch)[0], minlength=len(total))
             n[:len(total)] += total
             total = n
@@ -256,7 +283,7 @@ def count_links(aligned: DataFrame, byte_tokenizer: str | None = None, piece_mod
         "n_best", "long").add("count_sum", "long")
 
     def rank(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             links, offsets = link_numbers(batch)
             sums = [np.diff(np.concatenate([[0], np.cumsum(values)])[offsets]) for values in (best[links], counts[links])]
             kept = [name for name in batch.schema.names if name != "links"]
@@ -266,6 +293,12 @@ def count_links(aligned: DataFrame, byte_tokenizer: str | None = None, piece_mod
     return aligned.select(*schema.names[:-3], "links").mapInArrow(rank, schema)
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches: a link takes several numbers of 64 bits while it is counted."""
+    for batch in batches:
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def link_numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The links of all rows, and where each row's begin."""
     data, offsets = raw_bytes(batch.column("links").cast(pa.large_binary()))
