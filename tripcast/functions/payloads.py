@@ -239,3 +239,10 @@ def slots_at_gap(slots: Column, target: Column, gap_us: Column) -> Column:
     target_us = epoch_micros(target)
     return F.size(F.filter(
         slots, lambda s: F.abs(s["dt"] * F.lit(1000000) - target_us) == gap_us))
+
+
+def within_slots(slots: Column, target: Column) -> Column:
+    """Whether ``target`` lies between the first and last slot time; NULL without a target or slots."""
+    times = F.transform(slots, lambda s: s["slot_time"])
+    lo, hi = F.array_min(times), F.array_max(times)
+    return F.when(target.isNotNull() & lo.isNotNull(), (target >= lo) & (target <= hi))

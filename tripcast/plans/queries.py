@@ -9,12 +9,14 @@ with the documented defaults.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.operators import routes, weather
-from tripcast.plans import changes, daily, enrichment, outlook, quality, reports, schedule, warehouse
+from tripcast.plans import changes, daily, enrichment, outlook, quality, reports, response_logs, schedule, traffic, warehouse
 from tripcast.plans.enrichment import TripInputs, TripPlan
 from tripcast.session import scratch_path
 from tripcast.sources.tables import TripTables
@@ -378,6 +380,37 @@ def translation_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pending_translations(plan_for(spark, data_dir))
 
 
+# ------------------------------------------------------------------- upkeep and planning
+
+def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact both fetch logs into a fresh folder: the responses kept, as read back."""
+    t = tables(spark, data_dir)
+    logs = response_logs.CompactLogs(spark, scratch_path(spark, "compact-logs"))
+    logs.add(t.directions_raw(), t.forecast_raw())
+    return response_logs.kept_responses(logs)
+
+
+def stale_responses(spark: SparkSession, data_dir: str, idade_max_s: int = 86400, agora: str | None = None) -> DataFrame:
+    """Requests and points in use whose stored response is older than a day, to fetch them again."""
+    now = None if agora is None else F.lit(agora).cast("timestamp")
+    return response_logs.stale_responses(plan_for(spark, data_dir), idade_max_s, now)
+
+
+def traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that pass each cell of the map, per departure date and travel mode."""
+    return traffic.traffic_map(plan_for(spark, data_dir))
+
+
+def implausible_routes(spark: SparkSession, data_dir: str, velocidade_max: float = 200.0) -> DataFrame:
+    """Routes shorter than the straight line or faster than any vehicle, with the trips that use them."""
+    return traffic.implausible_routes(plan_for(spark, data_dir), velocidade_max)
+
+
+def departure_advice(spark: SparkSession, data_dir: str, evitar: Sequence[str] = outlook.SEVERE) -> DataFrame:
+    """Better departure times for trips that head into severe weather."""
+    return outlook.departure_advice(plan_for(spark, data_dir), evitar)
+
+
 # ------------------------------------------------------------------- warehouse
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,15 +269,10 @@ def forecast_coverage(plan: TripPlan) -> DataFrame:
     """Whether departure and arrival lie within the slot span used at each end."""
     rows = plan.matched_rows
 
-    def covered(slots, target):
-        times = F.transform(slots, lambda s: s["slot_time"])
-        lo, hi = F.array_min(times), F.array_max(times)
-        return F.when(target.isNotNull() & lo.isNotNull(), (target >= lo) & (target <= hi))
-
     return rows.select(
         "cod_rota", "distancia_rota", "tempo_rota",
-        covered(F.col("slots_origem"), F.col("data_rota")).alias("origem_coberta"),
-        covered(F.col("slots_destino"), F.col("data_chegada")).alias("destino_coberta"))
+        payloads.within_slots(F.col("slots_origem"), F.col("data_rota")).alias("origem_coberta"),
+        payloads.within_slots(F.col("slots_destino"), F.col("data_chegada")).alias("destino_coberta"))
 
 
 def forecast_refresh_due(plan: TripPlan) -> DataFrame:

@@ -1,10 +1,9 @@
 """The current response per key while a fetch log streams in.
 
-The keyed table is log-structured.  Each micro-batch is reduced on its own to one row
-per key, the latest success in it, and written to ``batch_id=<n>``; a restarted batch
-overwrites its own folder, so no row is applied twice.  Reading the table takes, per key,
-the greatest ``(obtido_em, id_resposta)`` over all folders.  That maximum does not depend
-on order, so late rows and rows written twice change nothing, and the stream keeps no state.
+Each micro-batch is reduced to one row per key, the latest success in it, and merged into a table of few folders
+(:mod:`tripcast.sources.growing`).  Reading the table takes, per key, the greatest ``(obtido_em, id_resposta)``.  That
+maximum does not depend on order or repetition, so late rows, rows written twice and a micro-batch that runs again after a
+restart change nothing, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -18,6 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcast import schemas
 from tripcast.operators import lookup
+from tripcast.sources import growing
+
+
+def current_table(spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType) -> growing.GrowingTable:
+    """The table that holds one row per key, its latest response."""
+    def latest(rows: DataFrame) -> DataFrame:
+        return lookup.latest_success(rows.withColumn("erro", F.lit(None).cast("string")), keys)
+
+    return growing.GrowingTable(spark, table_path.rstrip("/"), schema, latest)
 
 
 def upsert_current_stream(log: DataFrame, keys: Sequence[str], table_path: str,
@@ -25,8 +33,10 @@ def upsert_current_stream(log: DataFrame, keys: Sequence[str], table_path: str,
                           processing_time: str | None = None) -> StreamingQuery:
     """Start maintaining the keyed table of current responses at ``table_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (lookup.latest_success(batch, keys).write.mode("overwrite")
-         .parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
+        table = current_table(batch.sparkSession, table_path, keys, _current_schema(log.schema, keys))
+        batches = growing.committed(table.spark, table.path)
+        table.write_next(lookup.latest_success(batch, keys), batches)
+        growing.commit(table.spark, table.path, batches + 1)
 
     writer = log.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     if available_now:
@@ -39,11 +49,8 @@ def upsert_current_stream(log: DataFrame, keys: Sequence[str], table_path: str,
 def read_current(spark: SparkSession, table_path: str, keys: Sequence[str],
                  schema) -> DataFrame:
     """The keyed table: one row per key with its current response."""
-    rows = spark.read.schema(schema).parquet(table_path)
-    chosen = (rows.groupBy(*keys)
-              .agg(F.max_by(F.struct("id_resposta", "obtido_em", "payload"),
-                            F.struct("obtido_em", "id_resposta")).alias("c")))
-    return chosen.select(*keys, "c.id_resposta", "c.obtido_em", "c.payload")
+    table = current_table(spark, table_path, keys, schema)
+    return table.read(growing.committed(spark, table.path))
 
 
 def _current_schema(log_schema: T.StructType, keys: Sequence[str]) -> T.StructType:
