@@ -124,29 +124,36 @@ def telling_words(templates: list[Row], threshold: float) -> list[str]:
 
 
 def holds_any(text: Column, words: list[str]) -> Column:
-    """Whether a lower-case text holds one of the words.  Longer words may be parts of others; short ones stand alone."""
-    long = [w for w in words if len(w) > 4]
+    """Whether a text holds one of the words in any case.  Longer words may be parts of others; short ones stand alone."""
+    long, short = [w for w in words if len(w) > 4], [w for w in words if len(w) <= 4]
     # A word that holds another one is found with it.
-    tests = [F.contains(text, F.lit(w)) for w in long if not any(v != w and v in w for v in long)]
-    if short := [w for w in words if len(w) <= 4]:
-        tests.append(text.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(short)})(?![\p{{L}}\p{{N}}])"))
-    return reduce(or_, tests, F.lit(False))
+    long = [w for w in long if not any(v != w and v in w for v in long)]
+    alone = r"(?<![\p{L}\p{N}])(?:" + "|".join(short) + r")(?![\p{L}\p{N}])"
+
+    def holds(lower: Column) -> Column:
+        tests = [F.contains(lower, F.lit(w)) for w in long] + ([lower.rlike(alone)] if short else [])
+        return reduce(or_, tests, F.lit(False))
+
+    # As the element of an array, the text is put in lower case once, not for each word.
+    return F.exists(F.array(F.lower(text)), holds)
 
 
 def notices(spark) -> DataFrame:
     """The built-in templates: ``licence``, ``text`` and ``needs``, the pairs of words that a match must hold."""
-    return spark.createDataFrame([(name, text, list(needs)) for name, text, needs in NOTICES],
-                                 "licence string, text string, needs array<string>")
+    # Literals rather than local rows: Spark then knows that the list is small and joins it without a shuffle.
+    rows = (F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"),
+                     F.array(*map(F.lit, needs)).cast("array<string>").alias("needs")) for name, text, needs in NOTICES)
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def whole_passages(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+def whole_passages(docs: DataFrame, templates: DataFrame, telling: list[str], threshold: float) -> DataFrame:
     """Lines and paragraphs with the templates of a fitting size."""
     own = F.size("template")
     fitting = F.sequence(F.ceil(own * threshold / (2 - threshold) - 1e-9), F.floor(own * (2 - threshold) / threshold + 1e-9))
     by_size = templates.withColumn("n", F.explode(fitting)).groupBy("n").agg(
         F.collect_list(F.struct("licence", "template", "needs")).alias("candidates"))
     passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
-    found = docs.select("doc_id", F.explode(passages).alias("passage"))
+    found = docs.select("doc_id", F.explode(passages).alias("passage")).where(holds_any(F.col("passage"), telling))
     found = found.select("doc_id", bigrams(normal_words(F.col("passage"))).alias("pairs"))
     return found.withColumn("n", F.size("pairs").cast("long")).join(by_size, "n").select("doc_id", "pairs", F.inline("candidates"))
 
@@ -183,9 +190,9 @@ def find_licences(docs: DataFrame, templates: DataFrame | None = None, threshold
     templates = templates.withColumn("template", bigrams(F.col("words"))).where(F.size("template") > 0)
     known = templates.select("template", F.size("words").alias("n")).collect()
     telling = telling_words(known, threshold)
-    docs = docs.where(holds_any(F.lower("text"), telling)).select("doc_id", "text")
+    docs = docs.where(holds_any(F.col("text"), telling)).select("doc_id", "text")
 
-    found = whole_passages(docs, templates, threshold).unionByName(
+    found = whole_passages(docs, templates, telling, threshold).unionByName(
         aligned_windows(docs, templates, telling, max((row.n for row in known), default=1)))
     dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.size("pairs") + F.size("template"))
     complete = F.size(F.array_except("needs", "pairs")) == 0
