@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import payloads
 from tripcast.operators import weather
+from tripcast.plans import queries
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -73,3 +74,9 @@ def test_slot_series_marks_regular_series(spark):
     got = {r.latitude: (r.slots_inicio_us, r.slots_passo_us)
            for r in weather.slot_series(chosen).collect()}
     assert got == {1.0: (100_000_000, 100_000_000), 2.0: (200_000_000, None)}
+
+
+def test_the_zone_conversion_is_not_repeated_for_each_slot(spark, small_dir):
+    plan = queries.local_time_matching(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the departure and once for the arrival.
+    assert plan.count("convert_timezone(") == 2
