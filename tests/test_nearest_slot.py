@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -76,7 +77,27 @@ def test_slot_series_marks_regular_series(spark):
     assert got == {1.0: (100_000_000, 100_000_000), 2.0: (200_000_000, None)}
 
 
+def test_the_step_of_a_long_series_is_found_in_linear_time(spark):
+    slots = F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.struct((i * 60).cast("bigint").alias("dt")))
+    df = spark.range(1).select(F.when(F.col("id") == 0, slots).alias("slots"))
+    began = time.monotonic()
+    assert tuple(df.select(*payloads.series_step(F.col("slots"))).first()) == (60_000_000, 60_000_000)
+    assert time.monotonic() - began < 20
+
+
 def test_the_zone_conversion_is_not_repeated_for_each_slot(spark, small_dir):
     plan = queries.local_time_matching(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # Once for the departure and once for the arrival.
     assert plan.count("convert_timezone(") == 2
+
+
+def test_the_texts_of_a_leg_are_read_once(spark):
+    # A made-up route: one leg with two steps.
+    steps = ", ".join(f'{{"start_location": {{"lat": {i}.0, "lng": 0.0}}}}' for i in range(2))
+    body = f'[{{"legs": [{{"distance": {{"text": "1,5 km"}}, "duration": {{"text": "2 minutos"}}, "steps": [{steps}]}}]}}]'
+    df = spark.createDataFrame([(body,)], "payload string")
+    found = df.select(payloads.first_route_steps(payloads.directions_routes(F.col("payload"))).alias("steps"))
+    assert [tuple(s) for s in found.first().steps] == [(0, 0, 0.0, 0.0, 1.5, 2), (0, 1, 1.0, 0.0, 1.5, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The pass over the steps lies outside of the one that reads the texts.
+    assert plan.index("start_location.lat") > plan.rindex("regexp_extract_all")
