@@ -18,6 +18,7 @@ from tripcast import schemas
 from tripcast.operators import lookup
 from tripcast.plans import queries
 from tripcast.plans.enrichment import TripInputs
+from tripcast.sources import growing
 from tripcast.sources.tables import TripTables
 from tripcast.streaming import logs as log_streams
 from tripcast.streaming import trips as trip_streams
@@ -108,3 +109,17 @@ def test_log_streams_keep_the_current_response_across_a_restart(spark, data_dir,
     got = oracle.spark_rows(log_streams.read_current(spark, table, keys, layout))
     want = oracle.spark_rows(latest(log_table))
     assert got == want
+
+
+def test_a_micro_batch_of_a_log_is_reduced_once(spark, small_dir, monkeypatch):
+    plans, write_next = [], growing.GrowingTable.write_next
+
+    def watched(table, rows, batches):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write_next(table, rows, batches)
+
+    monkeypatch.setattr(growing.GrowingTable, "write_next", watched)
+    got = oracle.spark_rows(queries.forecast_log_stream(spark, small_dir))
+    assert got == oracle.spark_rows(lookup.chosen_forecasts(TripTables(spark, small_dir).forecast_raw()))
+    # The merge that follows is the only step that groups the payloads.
+    assert plans and not any("Aggregate" in plan for plan in plans)

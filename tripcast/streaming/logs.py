@@ -1,7 +1,7 @@
 """The current response per key while a fetch log streams in.
 
-Each micro-batch is reduced to one row per key, the latest success in it, and merged into a table of few folders
-(:mod:`tripcast.sources.growing`).  Reading the table takes, per key, the greatest ``(obtido_em, id_resposta)``.  That
+The successes of each micro-batch are merged into a table of few folders (:mod:`tripcast.sources.growing`), reduced to one
+row per key, the latest.  Reading the table takes, per key, the greatest ``(obtido_em, id_resposta)``.  That
 maximum does not depend on order or repetition, so late rows, rows written twice and a micro-batch that runs again after a
 restart change nothing, and the stream keeps no state.
 """
@@ -35,7 +35,8 @@ def upsert_current_stream(log: DataFrame, keys: Sequence[str], table_path: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table = current_table(batch.sparkSession, table_path, keys, _current_schema(log.schema, keys))
         batches = growing.committed(table.spark, table.path)
-        table.write_next(lookup.latest_success(batch, keys), batches)
+        # The merge picks the latest response of each key: picking it here, too, would sort all payloads twice in a task.
+        table.write_next(batch.where(F.col("erro").isNull()), batches)
         growing.commit(table.spark, table.path, batches + 1)
 
     writer = log.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
