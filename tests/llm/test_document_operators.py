@@ -115,6 +115,19 @@ def test_the_chain_learns_both_categories_and_scores_held_out_texts(spark):
     assert empty.p_toxic == pytest.approx(0.5)
 
 
+def test_toxicity_reads_long_batches_in_small_blocks(spark, monkeypatch):
+    found = toxicity.document_parts
+
+    def watched(texts, kept=None):
+        assert texts.nbytes < 2 << 20
+        return found(texts, kept)
+
+    monkeypatch.setattr(toxicity, "document_parts", watched)
+    docs = documents(spark, ["some words " * 10_000] * 40).coalesce(1)
+    known = spark.createDataFrame([(0, "fine words", 0)], "doc_id long, text string, toxic int")
+    assert toxicity.score(docs, known, ["toxic"]).where("p_toxic is null").count() == 0
+
+
 def test_word_counts_and_baseline_are_exact(spark):
     texts = ["The cat\x0b the", "the dog", None, "cat"]
     docs = documents(spark, texts).where("doc_id > 0 or source = 'hub'").distinct()

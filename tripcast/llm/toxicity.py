@@ -27,6 +27,8 @@ BUCKETS = 1 << 20
 PART = 5
 FEATURES = 20_000
 FOLDS = 3
+#: Texts are read in blocks of this size: the parts of a block take about a hundred times its bytes.
+READ_BYTES = 1 << 20
 #: How many occurrences of a part count in one document.
 MOST = 3
 
@@ -71,7 +73,7 @@ def document_parts(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.
 def telling_parts(sample: DataFrame, categories: Sequence[str]) -> np.ndarray:
     """The word parts that are far more frequent in documents of some category."""
     def count(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, limit=READ_BYTES):
             document, part, _ = document_parts(block.column("text"))
             flags = [np.asarray(block.column(c))[document] for c in categories]
             found, place, n = np.unique(part, return_inverse=True, return_counts=True)
@@ -149,7 +151,7 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
     parts = telling_parts(sample, categories)
 
     def encode(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, limit=READ_BYTES):
             document, part, count = document_parts(block.column("text"), parts)
             cuts = np.searchsorted(document, np.arange(len(block) + 1))
             pairs = np.column_stack([part, np.minimum(count, MOST)]).astype(np.int32)
@@ -171,7 +173,7 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
     docs = docs.drop(*names)
 
     def predict(batches):
-        for block, texts in blocks_with_texts(batches):
+        for block, texts in blocks_with_texts(batches, READ_BYTES):
             document, part, count = document_parts(block.column("text"), parts)
             probabilities = np.zeros((len(block), 0))
             for k, end in enumerate(ends):
