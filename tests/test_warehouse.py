@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.plans import warehouse
@@ -68,6 +69,26 @@ def test_upsert_replaces_whole_trips_and_is_idempotent(spark):
     assert table.current_version() == 3
 
 
+@pytest.mark.parametrize("most_ranges", [0, warehouse.MOST_ID_RANGES])
+def test_merge_finds_every_trip_id(spark, monkeypatch, most_ranges):
+    monkeypatch.setattr(warehouse, "MOST_ID_RANGES", most_ranges)
+    ids = [None, 0, 1, 7, 8, 9, 32_767, 32_768, 32_769, -1, -32_768, -32_769, 2 ** 62, -2 ** 62]
+    merged = warehouse.merge_day(_frame(spark, [_row(i, nome="novo") for i in ids[::2]]), _frame(spark, [_row(i) for i in ids * 2]))
+    got = sorted(((r.cod_rota, r.nome) for r in merged.collect()), key=repr)
+    assert got == sorted([(i, "novo") for i in ids[::2]] + [(i, "Ana") for i in [None, *ids[1::2]] * 2], key=repr)
+
+
+def test_merge_does_not_shuffle_the_history(spark):
+    day, history = (spark.range(n).select(*(F.col("id").cast(f.dataType).alias(f.name) if f.name == "cod_rota"
+                                            else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DAILY_RESULT)) for n in (10, 20))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = warehouse.merge_day(day, history)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_uncommitted_version_is_ignored(spark):
     root = os.path.join(_folder(), "table")
     table = warehouse.WarehouseTable(spark, root)

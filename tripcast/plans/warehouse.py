@@ -183,17 +183,30 @@ def load_daily_csv(spark: SparkSession, csv_path: str, table: WarehouseTable) ->
     return table.replace(read_daily_csv(spark, csv_path))
 
 
+#: Trip ids are looked up in bitmaps of up to this many ranges of 32,768 ids (4 KB each).
+MOST_ID_RANGES = 16_384
+
+
 def merge_day(day: DataFrame, history: DataFrame) -> DataFrame:
     """Every row of the day, plus every historical row of a trip the day lacks.
 
     All historical rows of a trip that occurs in the day are replaced, even
     when the day has fewer rows for it; merging the same day twice gives the
-    same table.  One shuffle join of the history against the day's distinct
-    trip ids (a broadcast when adaptive execution finds them small).
+    same table.  The history is filtered where it is read: the trip ids of the
+    day go to all tasks as bitmaps, one for each range of ids.  Ids so
+    scattered that the bitmaps would not fit are joined instead, which
+    shuffles the history.
     """
-    day = day.select(*schemas.OUTPUT_COLUMNS)
-    trips_of_day = day.select("cod_rota").distinct()
-    kept = history.select(*schemas.OUTPUT_COLUMNS).join(trips_of_day, "cod_rota", "left_anti")
+    day, history = (df.select(*schemas.OUTPUT_COLUMNS) for df in (day, history))
+    numbered = day.where(F.col("cod_rota").isNotNull()).select(F.bitmap_bucket_number("cod_rota").alias("faixa"), "cod_rota")
+    if numbered.select("faixa").distinct().limit(MOST_ID_RANGES + 1).count() > MOST_ID_RANGES:
+        kept = history.join(day.select("cod_rota").distinct(), "cod_rota", "left_anti")
+    else:
+        trips = numbered.groupBy("faixa").agg(F.bitmap_construct_agg(F.bitmap_bit_position("cod_rota")).alias("viagens"))
+        place = F.bitmap_bit_position("cod_rota")
+        byte = F.conv(F.hex(F.substring("viagens", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        kept = (history.withColumn("faixa", F.bitmap_bucket_number("cod_rota")).join(F.broadcast(trips), "faixa", "left")
+                .where(F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 0))
     return day.unionByName(kept.select(*schemas.OUTPUT_COLUMNS))
 
 
