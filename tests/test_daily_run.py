@@ -8,8 +8,10 @@ import tempfile
 
 import oracle
 from pyspark.sql import functions as F
+from tripcast import session
 from tripcast.functions import payloads
 from tripcast.plans import daily, queries
+from tripcast.plans.enrichment import TripInputs, TripPlan
 
 
 def test_a_rerun_replaces_every_table(spark, small_dir, odd_dir):
@@ -23,6 +25,20 @@ def test_a_rerun_replaces_every_table(spark, small_dir, odd_dir):
     assert oracle.spark_rows(spark.read.parquet(f"{path}/transito")) == oracle.spark_rows(queries.route_summary(spark, small_dir))
 
 
+def test_all_tables_come_from_one_join_of_the_trips(spark, odd_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(daily, "written", lambda df, name: stored.append(session.written(df, name)) or stored[-1])
+    path = os.path.join(tempfile.mkdtemp(prefix="daily-run-"), "run")
+    tables = queries.tables(spark, odd_dir)
+    daily.run_daily(tables, path)
+    assert len(stored) == 1
+    for name, job in {"transito": queries.route_summary, "excluidas": queries.unroutable_trips, "resumo": queries.run_summary}.items():
+        assert oracle.spark_rows(spark.read.parquet(f"{path}/{name}")) == oracle.spark_rows(job(spark, odd_dir))
+    run = daily.JoinedRun(TripPlan(TripInputs.from_tables(tables)))
+    for rows in (run.route_summary(), run.unroutable_trips(), run.run_summary()):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_time_in_milliseconds_is_left_out(spark):
     # Forecast body made up for the test: the second slot has its time in milliseconds.
     slots = [{"dt": t, "main": {"temp": 20.5}, "weather": []} for t in (1709521200, 1709521200000, 1709532000)]
