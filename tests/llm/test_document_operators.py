@@ -128,6 +128,19 @@ def test_toxicity_reads_long_batches_in_small_blocks(spark, monkeypatch):
     assert toxicity.score(docs, known, ["toxic"]).where("p_toxic is null").count() == 0
 
 
+def test_near_duplicates_cut_long_batches_in_small_blocks(spark, monkeypatch):
+    found = near_duplicates.ngram_sets
+
+    def watched(texts):
+        assert texts.nbytes < 2 << 20
+        return found(texts)
+
+    monkeypatch.setattr(near_duplicates, "ngram_sets", watched)
+    docs = documents(spark, ["some words " * 10_000] * 40).coalesce(1)
+    assert near_duplicates.sketches(docs).count() == docs.count()
+    assert near_duplicates.ngram_rows(docs.withColumnRenamed("doc_id", "id")).count() == docs.count()
+
+
 def test_word_counts_and_baseline_are_exact(spark):
     texts = ["The cat\x0b the", "the dog", None, "cat"]
     docs = documents(spark, texts).where("doc_id > 0 or source = 'hub'").distinct()

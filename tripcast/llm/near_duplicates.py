@@ -39,6 +39,8 @@ VALUES = BANDS * ROWS
 STEP = 16
 #: Size of a block of texts of one group, where a text counts as its n-grams and ``TEXT_BYTES``.
 GROUP_BYTES, TEXT_BYTES = 1 << 20, 2048
+#: Texts are cut into n-grams in blocks of this size, as their words and hashes take many times as much.
+CUT_BYTES = 1 << 20
 
 
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -103,7 +105,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     def run(batches):
         weights = mixed(np.arange(1, ROWS + 1).astype(np.uint64))
         places = mixed(np.arange(BANDS).astype(np.uint64) + np.uint64(99))
-        for block in blocks(batches):
+        for block in blocks(batches, limit=CUT_BYTES):
             sets = ngram_sets(block.column("text"))
             full = np.array([len(s) > 0 for s in sets], bool)
             values = np.array([minhash(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, ROWS)
@@ -120,7 +122,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 def ngram_rows(docs: DataFrame) -> DataFrame:
     """``id``, 16 bits of each MinHash value, and 32 bits of each n-gram hash, as bytes."""
     def run(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, limit=CUT_BYTES):
             sets = ngram_sets(block.column("text"))
             yield pa.RecordBatch.from_arrays([
                 block.column("id"), pa.array([minhash(s).astype(np.uint16).tobytes() for s in sets], pa.binary()),
