@@ -141,6 +141,20 @@ def test_near_duplicates_cut_long_batches_in_small_blocks(spark, monkeypatch):
     assert near_duplicates.ngram_rows(docs.withColumnRenamed("doc_id", "id")).count() == docs.count()
 
 
+def test_near_duplicates_get_long_texts_in_small_batches(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    cut = near_duplicates.blocks
+
+    def watched(batches, **options):
+        for batch in batches:
+            assert batch.nbytes < 8 << 20
+            yield from cut([batch], **options)
+
+    monkeypatch.setattr(near_duplicates, "blocks", watched)
+    docs = spark.range(0, 200, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 10_000).alias("text"))
+    assert near_duplicates.group_near_duplicates(docs).where("group_id = 0").count() == 200
+
+
 def test_word_counts_and_baseline_are_exact(spark):
     texts = ["The cat\x0b the", "the dog", None, "cat"]
     docs = documents(spark, texts).where("doc_id > 0 or source = 'hub'").distinct()

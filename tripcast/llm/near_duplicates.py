@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.storage import stored
+from tripcast.llm.storage import in_small_batches, stored
 from tripcast.llm.text_blocks import blocks, mixed, word_hashes, words
 
 NGRAM = 5
@@ -266,7 +266,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: fl
     have no n-grams and are alone in their groups.  Rows without an id are left out, and
     repeated rows give one row.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null")
     sketched = stored(sketches(docs))
     classes = sketched.groupBy("whole").agg(F.min("doc_id").alias("id"))
     members = stored(sketched.join(classes, "whole").select("doc_id", "id").distinct())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.llm.storage import in_small_batches
 from tripcast.llm.text_blocks import blocks, blocks_with_texts, mixed, raw, words
 
 BUCKETS = 1 << 20
@@ -142,7 +143,7 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sampl
     not learned from.  A null or empty text has no word parts and gets the base rates.
     Without labelled rows every probability is one half.  Columns of the same names are replaced.
     """
-    known = labelled.select("text", *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=list(categories))
+    known = in_small_batches(labelled).select("text", *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=list(categories))
     sample = known.withColumn("text", F.coalesce("text", F.lit("")))
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     total = sample.count()
