@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripcast.llm.storage import stored
+from tripcast.llm.storage import in_small_batches, stored
 from tripcast.llm.text_blocks import Words, blocks, raw_bytes, word_hashes, words
 from tripcast.llm.tokenization import Codec, joined
 
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, learn_from: Column, tokenizer_path: str | None
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    docs = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
+    docs = in_small_batches(docs).select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
     training = docs.where("learnt")
 
     def count_words(batches):
