@@ -178,6 +178,19 @@ def test_the_model_learns_from_texts_outside_the_sample(spark):
     assert score > -37_450
 
 
+def test_long_texts_are_scored_in_small_blocks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    cut = scoring.words
+
+    def watched(texts):
+        assert texts.nbytes < 2 << 20
+        return cut(texts)
+
+    monkeypatch.setattr(scoring, "words", watched)
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 10_000).alias("text"))
+    assert {r.n_tokens for r in scoring.score_texts(docs, F.col("doc_id") < 1, sample_words=0).collect()} == {20_001}
+
+
 def test_slopes_of_the_attention_model_equal_differences():
     import numpy as np
     model = scoring.Attention()
