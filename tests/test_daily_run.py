@@ -8,9 +8,10 @@ import tempfile
 
 import oracle
 from pyspark.sql import functions as F
-from tripcast import session
+from tripcast import schemas, session
 from tripcast.functions import payloads
-from tripcast.plans import daily, queries
+from tripcast.operators import lookup
+from tripcast.plans import daily, quality, queries, reports
 from tripcast.plans.enrichment import TripInputs, TripPlan
 
 
@@ -39,6 +40,28 @@ def test_all_tables_come_from_one_join_of_the_trips(spark, odd_dir, monkeypatch)
         assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_the_log_of_routes_is_shuffled_once_for_states_and_groups(spark, small_dir):
+    # As in a join with trips, which drops keys with a NULL.
+    keys = reports.key_groups(queries.plan_for(spark, small_dir)).where(
+        "origem IS NOT NULL AND destino IS NOT NULL AND modo IS NOT NULL")
+    keys.collect()
+    assert "ReusedExchange" in keys._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_row_per_key_decides_responses_and_states(spark, data_dir):
+    log = queries.tables(spark, data_dir).directions_raw()
+    rows = lookup.deciding_rows(log, schemas.DIRECTIONS_KEY)
+    state = lambda log: oracle.spark_rows(quality.route_catalog(log).select(*schemas.DIRECTIONS_KEY, "estado"))
+    assert rows.count() == log.select(*schemas.DIRECTIONS_KEY).distinct().count()
+    assert state(rows) == state(log)
+    assert oracle.spark_rows(lookup.chosen_directions(rows)) == oracle.spark_rows(lookup.chosen_directions(log))
+
+
+def test_unreadable_texts_decode_each_response_once(spark, small_dir):
+    plan = queries.unparsed_route_texts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == plan.count("Relation [") == 1
+
+
 def test_a_time_in_milliseconds_is_left_out(spark):
     # Forecast body made up for the test: the second slot has its time in milliseconds.
     slots = [{"dt": t, "main": {"temp": 20.5}, "weather": []} for t in (1709521200, 1709521200000, 1709532000)]

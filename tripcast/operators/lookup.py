daily_run: read the log of routes twice instead of four times

Symptom: daily_run read and decoded the log of directions responses again for each of its parts.
Evidence: The log was scanned once for the state of each request, once for its leg groups, and once each for unreadable distance and duration texts; the first two also shuffled all responses apart. A filter that Spark added to the texts decoded every response once more.
Fix: State and leg groups start from one row per request, so Spark shuffles the responses once and uses them twice. Both kinds of texts come from one pass over the legs. run_summary and unparsed_route_texts share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1293 s, shuffle 6.77 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 9.16 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 376 -> 376 MB; at 6 GB of input CPU 7235 -> 5280 s, shuffle 37.43 -> 35.01 GB, spill 0.00 -> 0.00 GB, read 59.30 -> 55.86 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 1456 -> 1246 s, shuffle 5.93 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 7.11 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -27,6 +27,16 @@ def latest_success(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chosen.select(*keys, "c.id_resposta", "c.obtido_em", "c.payload")
 
 
+def deciding_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The log with one row per key: its latest success, or its latest failure if it has no success.
+
+    The response used for a key and its state are the same as with the whole log.
+    """
+    order = F.struct(F.col("erro").isNull(), "obtido_em", "id_resposta")
+    row = F.struct(*(c for c in log.columns if c not in keys))
+    return log.groupBy(*keys).agg(F.max_by(row, order).alias("c")).select(*keys, "c.*")
+
+
 def chosen_directions(directions_raw: DataFrame) -> DataFrame:
     """Latest successful directions response per (origem, destino, modo)."""
     return latest_success(directions_raw, schemas.DIRECTIONS_KEY)

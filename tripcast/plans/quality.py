@@ -76,8 +76,9 @@ def route_legs(directions_raw: DataFrame) -> DataFrame:
     routes_col = payloads.directions_routes(F.col("payload"))
     legs = F.flatten(F.transform(F.coalesce(routes_col, F.array()),
                                  lambda r: F.coalesce(r["legs"], F.array())))
-    rows = directions_raw.where(payloads.is_json_array(F.col("payload"))).select(
-        F.explode(legs).alias("leg"))
+    # Any other payload has no legs.  posexplode_outer rather than explode: the optimizer would otherwise add a
+    # ``size(legs) > 0`` filter that decodes every payload a second time.
+    rows = directions_raw.select(F.posexplode_outer(legs).alias("pos", "leg")).where(F.col("pos").isNotNull())
     return rows.select(F.col("leg.distance.text").alias("distance_text"),
                        F.col("leg.duration.text").alias("duration_text"))
 
@@ -113,14 +114,14 @@ def duration_values(directions_raw: DataFrame, abbreviations: bool = False) -> D
 
 def unparsed_route_texts(directions_raw: DataFrame) -> DataFrame:
     """Leg texts the standard rules cannot read, with how many legs carry them."""
-    legs = route_legs(directions_raw)
-    bad_distance = legs.where(distance_value(F.col("distance_text")).isNull()).select(
-        F.lit("distancia").alias("campo"), F.col("distance_text").alias("texto"))
     minutes = duration_minutes(F.col("duration_text"))
-    bad_duration = legs.where(minutes.isNull() | (minutes == 0)).select(
-        F.lit("duracao").alias("campo"), F.col("duration_text").alias("texto"))
-    return (bad_distance.unionByName(bad_duration)
-            .groupBy("campo", "texto").agg(F.count(F.lit(1)).alias("trechos")))
+    text = lambda field, column, unread: F.struct(
+        F.lit(field).alias("campo"), F.col(column).alias("texto"), unread.alias("ilegivel"))
+    # Both texts of a leg come from one pass over the log.
+    texts = route_legs(directions_raw).select(F.inline(F.array(
+        text("distancia", "distance_text", distance_value(F.col("distance_text")).isNull()),
+        text("duracao", "duration_text", minutes.isNull() | (minutes == 0)))))
+    return texts.where("ilegivel").groupBy("campo", "texto").agg(F.count(F.lit(1)).alias("trechos"))
 
 
 # ------------------------------------------------------------------- forecast log

@@ -7,12 +7,14 @@ or the Greenwald-Khanna quantile sketch is used with a stated error.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.functions import payloads
-from tripcast.operators import routes, weather
+from tripcast.operators import lookup, routes, weather
 from tripcast.plans import quality
 from tripcast.plans.enrichment import TripPlan
 
@@ -305,6 +307,8 @@ def key_groups(plan: TripPlan, routable_only: bool = False) -> DataFrame:
 
     ``primeiro`` marks one group of each key, a routable one if there is any, and ``com_distancia`` keys with such a group.
     """
+    # State and groups both follow from one row per key, so the log is read and shuffled once for the two.
+    plan = TripPlan(replace(plan.inputs, directions_raw=lookup.deciding_rows(plan.inputs.directions_raw, schemas.DIRECTIONS_KEY)))
     key = Window.partitionBy(*schemas.DIRECTIONS_KEY)
     order = [F.col("distancia_rota").asc_nulls_last(), F.col("tempo_rota")]
     groups = (routes.routable_groups(plan.endpoints) if routable_only else plan.endpoints).select(
