@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import oracle
 from pyspark.sql import functions as F
@@ -62,6 +63,22 @@ def test_unreadable_texts_decode_each_response_once(spark, small_dir):
     assert plan.count("from_json") == plan.count("Relation [") == 1
 
 
+def test_ties_at_the_origin_equal_a_scan_of_all_slots(spark):
+    start = datetime(2024, 3, 4)
+    series = [[0, 180, 360, 540], [0, 180, 400], [360, 0, 180], [60, 60, 240], [120], [], None]
+    points = spark.createDataFrame(
+        [(i, minutes and [{"dt": 1709510400 + 60 * m, "slot_pos": j} for j, m in enumerate(minutes)]) for i, minutes in enumerate(series)],
+        "serie int, slots_origem array<struct<dt: bigint, slot_pos: int, slot_time: timestamp_ntz, temperatura: double, descricao: string>>")
+    first, step = payloads.series_step(F.col("slots_origem"))
+    points = points.withColumns({"slots_origem_inicio_us": first, "slots_origem_passo_us": step})
+    targets = [-90, 0, 60, 90, 91, 150, 270, 290, 630, None]
+    trips = spark.createDataFrame([(m, None if m is None else start + timedelta(minutes=m)) for m in targets], "alvo int, data_rota timestamp_ntz")
+    rows = payloads.with_nearest_slot(points.crossJoin(trips), "slot_origem", "slots_origem", F.col("data_rota"))
+    for r in rows.select("serie", "alvo", reports.tied_at_origin().alias("empate")).collect():
+        gaps = [abs(m - r.alvo) for m in series[r.serie] or []] if r.alvo is not None else []
+        assert r.empate == (gaps.count(min(gaps, default=0)) > 1), r
+
+
 def test_a_time_in_milliseconds_is_left_out(spark):
     # Forecast body made up for the test: the second slot has its time in milliseconds.
     slots = [{"dt": t, "main": {"temp": 20.5}, "weather": []} for t in (1709521200, 1709521200000, 1709532000)]

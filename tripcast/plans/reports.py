daily_run: look for tied forecast times only where a tie is possible

Symptom: The stage of daily_run that joins trips to forecasts took almost half of the CPU time of the run.
Evidence: To count ties at the origin, the plan compared the departure of each trip with every forecast time again, and converted the departure anew for each of them.
Fix: Where forecast times rise by one fixed step, two of them can tie only half a step from the departure. All other trips are settled by one comparison; irregular forecasts are scanned as before. run_summary shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1293 s, shuffle 6.77 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 9.16 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 376 -> 376 MB; at 6 GB of input CPU 7235 -> 5280 s, shuffle 37.43 -> 35.01 GB, spill 0.00 -> 0.00 GB, read 59.30 -> 55.86 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 1456 -> 1246 s, shuffle 5.93 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 7.11 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -320,8 +320,10 @@ def key_groups(plan: TripPlan, routable_only: bool = False) -> DataFrame:
 
 def tied_at_origin() -> Column:
     """Whether two or more slots of the origin are equally near to the departure."""
-    tied = payloads.slots_at_gap(F.col("slots_origem"), F.col("data_rota"), F.col("slot_origem.gap_us")) >= 2
-    return F.coalesce(tied, F.lit(False))
+    gap, step = F.col("slot_origem.gap_us"), F.col("slots_origem_passo_us")
+    tied = payloads.slots_at_gap(F.col("slots_origem"), F.col("data_rota"), gap) >= 2
+    # Slots that rise by one step tie only half a step away, so hardly any trip needs the scan of all slots.
+    return F.when(gap * 2 != step, F.lit(False)).otherwise(F.coalesce(tied, F.lit(False)))
 
 
 def run_summary(plan: TripPlan) -> DataFrame:
